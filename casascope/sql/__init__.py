@@ -1,0 +1,17 @@
+"""Independent DuckDB statements of several queries, used by the tests to
+check the Spark jobs row for row. Each file reads the input tables by name."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def statement(name: str) -> str:
+    """Text of ``<name>.sql``."""
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def available() -> list[str]:
+    return sorted(
+        p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
+    )
