@@ -53,6 +53,8 @@ def write_csv_sheet(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
         .csv(path)
@@ -62,6 +64,8 @@ def write_csv_sheet(df: DataFrame, path: str) -> None:
 def read_csv_sheet(spark: SparkSession, path: str, schema) -> DataFrame:
     return (
         spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .schema(schema)
         .csv(path)
