@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from casascope.functions.scoring import band_of, basis_of, factor_of, segment_of
 from casascope.rules import DEFAULT_RULES, Rules
@@ -57,15 +58,37 @@ def filter_listings(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return rows.filter(keep_plausible(rules)).select(*LISTING_COLUMNS)
 
 
+def _orderable(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.MapType):
+        return False
+    if isinstance(dtype, T.ArrayType):
+        return _orderable(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return all(_orderable(f.dataType) for f in dtype.fields)
+    return True
+
+
 def pick_one(df: DataFrame, keys: list[str], order: list[str], largest: bool = False) -> DataFrame:
     """One row per ``keys``: the smallest (or largest) by ``order``, then by
     the remaining columns. Ties left after ``order`` are exact repeats or
-    interchangeable rows."""
+    interchangeable rows.
+
+    A lexicographic min/max over one struct keeps the choice deterministic, so
+    a recomputed partition picks the same row; columns that cannot be ordered
+    (maps) ride along with ``min_by``/``max_by`` keyed on the ordered fields.
+    """
     rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest])
-    chosen = F.max(packed) if largest else F.min(packed)
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    ordered = order + [c for c in rest if _orderable(types[c])]
+    carried = [c for c in rest if not _orderable(types[c])]
+    key = F.struct(*[F.col(c) for c in ordered])
+    if carried:
+        value = F.struct(*[F.col(c) for c in ordered + carried])
+        chosen = F.max_by(value, key) if largest else F.min_by(value, key)
+    else:
+        chosen = F.max(key) if largest else F.min(key)
     return df.groupBy(*keys).agg(chosen.alias("_row")).select(
-        *[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in order + rest]
+        *[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in ordered + carried]
     ).select(*df.columns)
 
 
