@@ -90,24 +90,42 @@ def present_dates(spark: SparkSession, root: str) -> set[dt.date]:
     return out
 
 
-def append_dated(df: DataFrame, root: str, dates=None) -> list[dt.date]:
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Drop an empty ``_SUCCESS`` marker into ``folder``."""
+    fs, jpath = _fs(spark, f"{folder.rstrip('/')}/_SUCCESS")
+    fs.create(jpath, True).close()
+
+
+def append_dated(df: DataFrame, root: str, dates=None) -> list:
     """Append the rows of each snapshot date not yet complete in ``root``.
 
-    ``df`` must have a ``snapshot_date`` column; it is written one folder per
-    date. Dates already complete are skipped, so replaying a run changes
-    nothing. Returns the dates written.
+    ``df`` must have a ``snapshot_date`` column. All new dates are written by
+    one job with dynamic partition overwrite: only their folders are
+    replaced, and files land at job commit, so a failed run leaves no partial
+    date behind. Each written folder then gets its ``_SUCCESS`` marker. Dates
+    already complete are skipped, so replaying a run changes nothing. Returns
+    the dates written.
     """
     spark = df.sparkSession
     if dates is None:
         dates = sorted(r[0] for r in df.select("snapshot_date").distinct().collect())
     have = present_dates(spark, root)
+    todo = sorted(d for d in dates if d not in have)
+    if not todo:
+        return []
+    (
+        df.filter(F.col("snapshot_date").isin(todo))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_date")
+        .parquet(root)
+    )
     written = []
-    for date in sorted(dates):
-        if date in have:
-            continue
-        part = df.filter(F.col("snapshot_date") == F.lit(date)).drop("snapshot_date")
-        part.write.mode("overwrite").parquet(date_folder(root, date))
-        written.append(date)
+    for date in todo:
+        folder = date_folder(root, date)
+        if path_exists(spark, folder):
+            mark_complete(spark, folder)
+            written.append(date)
     return written
 
 
