@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from casascope.operators import benchmarks as bm
 from casascope.operators import documents as docs_ops
 from casascope.operators import history
+from casascope.operators.opportunities import STATE_COLUMNS
 from casascope.plans.opportunity_jobs import advance_state
-from casascope.plans.snapshot import snapshot_chain
+from casascope.plans.snapshot import SnapshotChain
 from casascope.rules import DEFAULT_RULES, Rules
 from casascope.session import workspace
 from casascope.sources import sinks
-from casascope.sources.tables import collect_loads, read_table
+from casascope.sources.tables import collect_loads, load_manifest, load_rows, read_table
 from casascope.streaming.sources import table_stream
 
 
@@ -119,29 +120,40 @@ def _prior_state(spark: SparkSession, state_root: str, date: dt.date, start: Dat
     return spark.read.parquet(folder) if folder else start
 
 
-def advance_ready_snapshots(spark: SparkSession, landed: DataFrame, start: DataFrame, out: str,
-                            rules: Rules = DEFAULT_RULES, through: dt.date | None = None) -> list[dt.date]:
-    """Advance the state over every landed snapshot not yet processed, in date
-    order, up to ``through`` (inclusive; default: all landed dates).
+def _load_times(loads, date: dt.date) -> tuple[dt.datetime, dt.datetime]:
+    """(earliest, latest) load time of ``date``."""
+    times = [t for d, t in loads if d == date]
+    return min(times), max(times)
 
-    Each step reads the previous version and writes ``state/version=<date>``
-    once, plus the dated listing and benchmark histories.
+
+def _chain(landed: DataFrame, date: dt.date, loaded_at: dt.datetime, rules: Rules) -> SnapshotChain:
+    return SnapshotChain(load_rows(landed, date, loaded_at), date, loaded_at, rules)
+
+
+def commit_snapshots(spark: SparkSession, landed: DataFrame, loads, start: DataFrame, out: str,
+                     rules: Rules = DEFAULT_RULES, before: dt.date | None = None) -> list[dt.date]:
+    """Advance the state over every complete landed snapshot not yet committed,
+    in date order: all dates strictly before ``before`` (all dates when None).
+
+    Each date's state is computed on its latest load from the previous
+    version and written once as ``state/version=<date>``; its listing and
+    benchmark histories come from its earliest load (the first load of a day
+    wins) and are appended once per date.
     """
-    loads = collect_loads(landed)
     dates = sorted({d for d, _ in loads})
-    if through is not None:
-        dates = [d for d in dates if d <= through]
+    if before is not None:
+        dates = [d for d in dates if d < before]
     state_root = f"{out}/state"
     done = []
     for date in dates:
-        version = f"{state_root}/version={date.isoformat()}"
-        if sinks.is_complete(spark, version):
+        if sinks.is_complete(spark, f"{state_root}/version={date.isoformat()}"):
             continue
-        chain = snapshot_chain(landed, date, rules)
-        first = _earliest_per_date([(d, t) for d, t in loads if d == date])
-        sinks.append_dated(history.listing_history_rows(landed, rules, first),
+        first, latest = _load_times(loads, date)
+        chain = _chain(landed, date, latest, rules)
+        first_chain = chain if first == latest else _chain(landed, date, first, rules)
+        sinks.append_dated(history.listing_history_rows(landed, rules, {date: first}),
                            f"{out}/listing_history", dates=[date])
-        sinks.append_dated(chain.trimmed.benchmarks.select("snapshot_date", *bm.BENCHMARK_COLUMNS),
+        sinks.append_dated(first_chain.trimmed.benchmarks.select("snapshot_date", *bm.BENCHMARK_COLUMNS),
                            f"{out}/benchmark_history", dates=[date])
         state = advance_state(chain, _prior_state(spark, state_root, date, start), rules)
         sinks.write_version(state, state_root, date.isoformat())
@@ -150,29 +162,44 @@ def advance_ready_snapshots(spark: SparkSession, landed: DataFrame, start: DataF
 
 
 def stream_snapshots(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES,
-                     output_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                     output_dir: str | None = None, files_per_batch: int | None = None,
+                     close_last: bool = False) -> DataFrame:
     """Carry the opportunity state forward one whole snapshot at a time.
 
-    Loads are landed per micro-batch (``landing/epoch=<id>``, rewritten as a
-    whole if the batch is replayed). A snapshot is complete once a later date
-    has landed, and at the end of the available input; complete snapshots are
-    processed in date order, each on its latest load, starting from
-    ``tracked_opportunities``. Returns the state after the last snapshot.
+    Each micro-batch of listing loads is landed once under
+    ``landing/epoch=<id>/snapshot_date=<date>`` (a replayed batch rewrites
+    its own folder) together with a one-row-per-load manifest, so reading one
+    snapshot prunes to its date folders and finding the loads never scans the
+    rows. A snapshot is complete once a later date has landed; complete
+    snapshots are committed in date order, each on its latest load, starting
+    from ``tracked_opportunities``.
+
+    The newest date may still receive another load, so it is not committed:
+    its state is returned computed from the last committed version, and a
+    later run (or ``close_last=True``, when the input is known to be
+    finished) commits it. Returns the state after the last landed snapshot.
     """
     out = output_dir or workspace(spark, "stream_snapshots")
-    landing = f"{out}/landing"
+    landing, manifests = f"{out}/landing", f"{out}/loads"
     start = read_table(spark, base_dir, "tracked_opportunities")
 
-    def landed_rows() -> DataFrame | None:
-        if not sinks.list_dirs(spark, landing):
-            return None
+    def landed_loads() -> list:
+        if not sinks.list_dirs(spark, manifests):
+            return []
+        return collect_loads(spark.read.option("basePath", manifests).parquet(f"{manifests}/epoch=*"))
+
+    def landed_rows() -> DataFrame:
         return spark.read.option("basePath", landing).parquet(f"{landing}/epoch=*").drop("epoch")
 
     def land(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{landing}/epoch={epoch_id}")
-        landed = landed_rows()
-        latest = max(d for d, _ in collect_loads(landed))
-        advance_ready_snapshots(spark, landed, start, out, rules, through=latest - dt.timedelta(days=1))
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            batch.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{landing}/epoch={epoch_id}")
+            load_manifest(batch).write.mode("overwrite").parquet(f"{manifests}/epoch={epoch_id}")
+        finally:
+            batch.unpersist()
+        loads = landed_loads()
+        commit_snapshots(spark, landed_rows(), loads, start, out, rules, before=max(d for d, _ in loads))
 
     query = (
         table_stream(spark, base_dir, "listing_rows", files_per_batch)
@@ -182,15 +209,14 @@ def stream_snapshots(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_
         .start()
     )
     _run(query)
+    loads = landed_loads()
+    if not loads:
+        return start.select(*STATE_COLUMNS)
     landed = landed_rows()
-    if landed is None:
-        return start.select(*advance_columns())
-    advance_ready_snapshots(spark, landed, start, out, rules)
-    last = max(d for d, _ in collect_loads(landed))
-    return spark.read.parquet(f"{out}/state/version={last.isoformat()}")
-
-
-def advance_columns() -> list[str]:
-    from casascope.operators.opportunities import STATE_COLUMNS
-
-    return STATE_COLUMNS
+    last = max(d for d, _ in loads)
+    commit_snapshots(spark, landed, loads, start, out, rules, before=None if close_last else last)
+    if close_last:
+        return spark.read.parquet(f"{out}/state/version={last.isoformat()}").select(*STATE_COLUMNS)
+    _, latest = _load_times(loads, last)
+    prior = _prior_state(spark, f"{out}/state", last, start)
+    return advance_state(_chain(landed, last, latest, rules), prior, rules).select(*STATE_COLUMNS)
