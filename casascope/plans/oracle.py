@@ -1,5 +1,7 @@
-"""Independent DuckDB statements of several queries, used by the tests to
-check the Spark jobs row for row. Each file reads the input tables by name."""
+"""Independent DuckDB statements of several queries, kept as ``<query>.sql``
+beside the jobs that compute them. The tests run each statement over the
+same Parquet tables (registered as views under their names) and compare the
+rows with the Spark job's."""
 
 from __future__ import annotations
 
