@@ -98,7 +98,7 @@ def trim_segments(clean: DataFrame, rules: Rules = DEFAULT_RULES, compat: bool =
     Trim 1 also removes prices above the cap. Rows with a null deviation (zero
     target) stay; cheap rows are never trimmed. A segment emptied by a trim
     keeps the values of its last non-empty pass. ``compat`` scores the
-    total-price bands with integer division, as the live SQL does.
+    total-price bands with integer division, as the legacy job does.
     """
     pass_1, use_broadcast = bounded_broadcast(segment_averages(clean), rules.max_broadcast_rows)
 

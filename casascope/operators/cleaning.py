@@ -109,7 +109,7 @@ def dedupe_reposts(listings: DataFrame) -> DataFrame:
 
 
 def dedupe_across_zones_compat(listings: DataFrame) -> DataFrame:
-    """Cross-zone de-duplication as the live SQL numbers joined pairs.
+    """Cross-zone de-duplication as the legacy job numbers joined pairs.
 
     Per id with n rows: all rows stay when they share one micro-zone; with
     n = 2 over two zones the smaller zone stays; three or more rows over two
@@ -131,7 +131,7 @@ def _fingerprint() -> Column:
 
 
 def dedupe_reposts_compat(listings: DataFrame) -> DataFrame:
-    """Re-post removal as the live SQL does it.
+    """Re-post removal as the legacy job does it.
 
     For each row, matches = rows with the same fingerprint and another id; an
     id goes (all its rows) when its rows' matches sum to more than one. So two
@@ -171,7 +171,7 @@ def band_listings(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def clean_listings(snapshot: DataFrame, rules: Rules = DEFAULT_RULES, compat: bool = False) -> DataFrame:
     """Filter, de-duplicate across zones, remove re-posts, then band.
 
-    ``snapshot`` holds the rows of one load. ``compat`` reproduces the live
+    ``snapshot`` holds the rows of one load. ``compat`` reproduces the legacy
     de-duplication, which keeps repeats and drops whole groups.
     """
     kept = filter_listings(snapshot, rules)

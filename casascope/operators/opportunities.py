@@ -49,8 +49,8 @@ def admit_opportunities(scored: DataFrame, prior: DataFrame, snapshot_date: dt.d
     """New state rows for scored listings whose id is not tracked yet.
 
     Admitted when the score is at most ``admit_limit`` (null never). With
-    ``compat`` the total-price bands are scored as ``price - 1``, the live
-    SQL's misplaced bracket, and that score is what gets stored.
+    ``compat`` the total-price bands are scored as ``price - 1``, the legacy
+    job's misplaced bracket, and that score is what gets stored.
     """
     score = F.col("deviation")
     if compat:
@@ -173,7 +173,7 @@ def advance_opportunities(prior: DataFrame, scored: DataFrame, snapshot_date: dt
 
 def advance_opportunities_compat(prior: DataFrame, scored: DataFrame, kept: DataFrame,
                                  snapshot_date: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One state step as the live job runs it: tracked rows are never updated,
+    """One state step as the legacy job runs it: tracked rows are never updated,
     only marked lost (and a lost row stays lost); admission uses the compat
     score; then prune."""
     carried = prior.join(_present_ids(kept), "listing_id", "left").select(

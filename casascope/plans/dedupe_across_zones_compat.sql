@@ -1,4 +1,4 @@
--- Cross-zone de-duplication as the live SQL numbers joined pairs.
+-- Cross-zone de-duplication as the legacy job numbers joined pairs.
 -- Independent DuckDB statement of the query over the input tables, used by the tests.
 WITH snap AS (
   SELECT max(snapshot_date) AS d FROM listing_rows

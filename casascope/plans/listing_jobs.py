@@ -38,13 +38,13 @@ def dedupe_reposts(spark: SparkSession, base_dir: str, snapshot_date=None,
 
 def dedupe_across_zones_compat(spark: SparkSession, base_dir: str, snapshot_date=None,
                                rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Cross-zone de-duplication as the live job's SQL behaves."""
+    """Cross-zone de-duplication as the legacy job behaves."""
     return cleaning.dedupe_across_zones_compat(filter_listings(spark, base_dir, snapshot_date, rules))
 
 
 def dedupe_reposts_compat(spark: SparkSession, base_dir: str, snapshot_date=None,
                           rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Re-post removal as the live job's SQL behaves."""
+    """Re-post removal as the legacy job behaves."""
     return cleaning.dedupe_reposts_compat(dedupe_across_zones_compat(spark, base_dir, snapshot_date, rules))
 
 
@@ -80,7 +80,7 @@ def trimmed_benchmarks(spark: SparkSession, base_dir: str, snapshot_date=None,
 
 def trimmed_benchmarks_compat(spark: SparkSession, base_dir: str, snapshot_date=None,
                               rules: Rules = DEFAULT_RULES, output_dir: str | None = None) -> DataFrame:
-    """Benchmarks as the live job computes them (compat de-duplication and
+    """Benchmarks as the legacy job computes them (compat de-duplication and
     integer outlier test for the total-price bands)."""
     return trimmed_benchmarks(spark, base_dir, snapshot_date, rules, output_dir, compat=True)
 

@@ -29,7 +29,7 @@ def admit_opportunities(spark: SparkSession, base_dir: str, snapshot_date=None,
 
 def admit_opportunities_compat(spark: SparkSession, base_dir: str, snapshot_date=None,
                                rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Admission as the live job runs it (compat chain, ``price - 1`` score)."""
+    """Admission as the legacy job runs it (compat chain, ``price - 1`` score)."""
     chain = chain_from_dir(spark, base_dir, snapshot_date, rules, compat=True)
     return opp.admit_opportunities(chain.scored, _prior(spark, base_dir), chain.snapshot_date,
                                    rules, compat=True)
@@ -87,7 +87,7 @@ def advance_opportunities(spark: SparkSession, base_dir: str, snapshot_date=None
 
 def advance_opportunities_compat(spark: SparkSession, base_dir: str, snapshot_date=None,
                                  rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One state step as the live job runs it: tracked rows are never updated."""
+    """One state step as the legacy job runs it: tracked rows are never updated."""
     chain = chain_from_dir(spark, base_dir, snapshot_date, rules, compat=True)
     return advance_state(chain, _prior(spark, base_dir), rules)
 
