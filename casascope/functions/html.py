@@ -71,13 +71,29 @@ def payload_listing_id(payload: Column) -> Column:
     return id_text(F.get_json_object(payload, "$.listing.id"))
 
 
-def feature_map(html: Column) -> Column:
-    """Map of the first ``dl.im-features__list``: each stripped ``dt`` text to
-    its ``dd`` text, the last value winning for a repeated label. Null when the
-    list is missing or the counts differ."""
+def feature_lists(html: Column) -> Column:
+    """Struct ``(k, v)`` of the stripped ``dt`` and ``dd`` texts of the first
+    ``dl.im-features__list``, in page order; null when the list is missing."""
     block = class_block(html, "dl", "im-features__list")
-    labels = F.transform(F.regexp_extract_all(block, F.lit(r"(?is)<dt\b[^>]*>(.*?)</dt\s*>"), 1), strip)
-    values = F.transform(F.regexp_extract_all(block, F.lit(r"(?is)<dd\b[^>]*>(.*?)</dd\s*>"), 1), strip)
+    return F.when(
+        block.isNotNull(),
+        F.struct(
+            F.transform(F.regexp_extract_all(block, F.lit(r"(?is)<dt\b[^>]*>(.*?)</dt\s*>"), 1), strip).alias("k"),
+            F.transform(F.regexp_extract_all(block, F.lit(r"(?is)<dd\b[^>]*>(.*?)</dd\s*>"), 1), strip).alias("v"),
+        ),
+    )
+
+
+def features_from_lists(lists: Column) -> Column:
+    """Map of a ``feature_lists`` struct: each label to its value, the last
+    value winning for a repeated label. Null when the list is missing or the
+    counts differ.
+
+    ``lists`` should be a column reference: the label array is read once per
+    element inside the lambda, so passing the parsing expression itself would
+    re-run it for every element.
+    """
+    labels, values = lists["k"], lists["v"]
     pairs = F.arrays_zip(labels.alias("k"), values.alias("v"))
     last_of_each = F.filter(
         pairs,
@@ -85,5 +101,18 @@ def feature_map(html: Column) -> Column:
     )
     entries = F.transform(last_of_each, lambda e: F.struct(e["k"].alias("key"), e["v"].alias("value")))
     return F.when(
-        block.isNotNull() & (F.size(labels) == F.size(values)), F.map_from_entries(entries)
+        lists.isNotNull() & (F.size(labels) == F.size(values)), F.map_from_entries(entries)
+    )
+
+
+def with_feature_map(df, html: str = "html", name: str = "features"):
+    """``df`` with column ``name``: the feature map of each page.
+
+    Two projections: the page is scanned once into label and value arrays,
+    then the map is built from those arrays.
+    """
+    return (
+        df.withColumn("_feature_lists", feature_lists(F.col(html)))
+        .withColumn(name, features_from_lists(F.col("_feature_lists")))
+        .drop("_feature_lists")
     )

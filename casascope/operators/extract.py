@@ -100,25 +100,31 @@ def extract_links(pages: DataFrame) -> DataFrame:
 def result_pages(seeds: DataFrame, pages: DataFrame) -> DataFrame:
     """Latest successful fetch of each seed's numbered result pages:
     ``seed_url``, ``page_no``, ``url``, ``hrefs``, ``n_links``. A served page
-    without a result list counts as a page with no links."""
+    without a result list counts as a page with no links.
+
+    Pages are matched to seeds on their URL alone; only the matched result
+    pages (a small share of the archive) have their HTML parsed.
+    """
     seed_urls = seeds.select(F.col("url").alias("seed_url")).distinct()
     numbered = F.regexp_extract(F.col("url"), r"^(.*)&pag=([1-9][0-9]*)$", 2)
     base = F.regexp_extract(F.col("url"), r"^(.*)&pag=([1-9][0-9]*)$", 1)
-    block = H.class_block(F.col("html"), "ul", "annunci-list")
-    hrefs = F.coalesce(H.list_item_hrefs(block), F.array().cast("array<string>"))
     candidates = pages.filter(successful(pages)).select(
-        "url", "fetched_at", "page_id", hrefs.alias("hrefs"),
+        "url", "fetched_at", "page_id", "html",
         F.when(numbered != "", base).alias("_base"),
         F.when(numbered != "", numbered.try_cast("int")).alias("_n"),
     )
     first = candidates.join(seed_urls, candidates["url"] == seed_urls["seed_url"]).select(
-        "seed_url", F.lit(1).alias("page_no"), "url", "fetched_at", "page_id", "hrefs"
+        "seed_url", F.lit(1).alias("page_no"), "url", "fetched_at", "page_id", "html"
     )
     later = candidates.filter(F.col("_n") > 1).join(
         seed_urls, candidates["_base"] == seed_urls["seed_url"]
-    ).select("seed_url", F.col("_n").alias("page_no"), "url", "fetched_at", "page_id", "hrefs")
+    ).select("seed_url", F.col("_n").alias("page_no"), "url", "fetched_at", "page_id", "html")
     latest = pick_one(first.unionByName(later), ["seed_url", "page_no", "url"], ["fetched_at", "page_id"], largest=True)
-    return latest.select("seed_url", "page_no", "url", "hrefs", F.size("hrefs").alias("n_links"))
+    block = H.class_block(F.col("html"), "ul", "annunci-list")
+    hrefs = F.coalesce(H.list_item_hrefs(block), F.array().cast("array<string>"))
+    return latest.select("seed_url", "page_no", "url", hrefs.alias("hrefs")).withColumn(
+        "n_links", F.size("hrefs")
+    )
 
 
 def kept_pages(result: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -204,7 +210,7 @@ def extract_embedded_json(pages: DataFrame) -> DataFrame:
 
 def extract_features(pages: DataFrame) -> DataFrame:
     """The feature map of each successful page."""
-    return pages.filter(successful(pages)).select("page_id", H.feature_map(F.col("html")).alias("features"))
+    return H.with_feature_map(pages.filter(successful(pages)).select("page_id", "html")).select("page_id", "features")
 
 
 def advert_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
@@ -216,28 +222,40 @@ def advert_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     ok = pages.filter(successful(pages))
     if urls is not None:
         ok = ok.join(urls.select("url").distinct(), "url", "left_semi")
-    parsed = ok.select(
-        "url", "fetched_at", "page_id",
+    parsed = H.with_feature_map(ok.select(
+        "url", "fetched_at", "page_id", "html",
         H.json_object_or_null(H.script_by_id(F.col("html"), "js-hydration")).alias("payload"),
-        H.feature_map(F.col("html")).alias("features"),
-    )
+    )).drop("html")
     return latest_per_url(parsed).select("url", "payload", "features")
 
 
+def link_pages(seeds: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every advert link occurrence with its provenance and, when the archive
+    serves its URL, the parsed payload and features; ``found`` tells which."""
+    links = tag_provenance(seeds, follow_pagination(seeds, pages, rules))
+    served = advert_pages(pages, links.select(F.col("href").alias("url"))).select(
+        F.col("url").alias("href"), "payload", "features", F.lit(True).alias("found")
+    )
+    return links.join(served, "href", "left").select(
+        "seed_url", "microzone", F.col("href").alias("url"), "payload", "features",
+        F.coalesce(F.col("found"), F.lit(False)).alias("found"),
+    )
+
+
+def split_found(linked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(adverts, misses)`` of ``link_pages`` output."""
+    adverts = linked.filter(F.col("found")).select("seed_url", "microzone", "url", "payload", "features")
+    misses = linked.filter(~F.col("found")).select("seed_url", "microzone", "url")
+    return adverts, misses
+
+
 def extract_adverts(seeds: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
     """Staged adverts (one per link occurrence with a served page) and misses.
 
     Returns ``(adverts, misses)``: adverts have seed_url, microzone, url,
     payload and features; misses list the links without a successful page.
     """
-    links = tag_provenance(seeds, follow_pagination(seeds, pages, rules))
-    served = advert_pages(pages, links.select(F.col("href").alias("url")))
-    joined = links.join(served, links["href"] == served["url"], "left")
-    adverts = joined.filter(F.col("url").isNotNull()).select(
-        "seed_url", "microzone", F.col("href").alias("url"), "payload", "features"
-    )
-    misses = joined.filter(F.col("url").isNull()).select("seed_url", "microzone", F.col("href").alias("url"))
-    return adverts, misses
+    return split_found(link_pages(seeds, pages, rules))
 
 
 def render_documents(adverts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from casascope.operators import extract as X
 from casascope.rules import DEFAULT_RULES, Rules
-from casascope.session import workspace
+from casascope.session import materialize, spread, workspace
 from casascope.sources import sinks
 from casascope.sources.tables import read_table
 
@@ -18,7 +18,7 @@ def _seeds(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) ->
 
 
 def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "page_archive")
+    return spread(read_table(spark, base_dir, "page_archive"))
 
 
 def read_zone_seeds(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES,
@@ -85,7 +85,8 @@ def extract_adverts(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_R
     lines = read_table(spark, base_dir, "seed_lines")
     sinks.replace_table(X.malformed_seed_lines(lines), f"{out}/seed_quarantine")
     seeds, pages = X.read_zone_seeds(lines, rules), _pages(spark, base_dir)
-    adverts, misses = X.extract_adverts(seeds, pages, rules)
+    # Pages are parsed once; both outputs read the stored result.
+    adverts, misses = X.split_found(materialize(X.link_pages(seeds, pages, rules)))
     staged = sinks.replace_table(adverts, f"{out}/adverts")
     sinks.replace_table(misses, f"{out}/misses")
     X.render_documents(staged).write.mode("overwrite").partitionBy("microzone").json(f"{out}/staged")

@@ -73,13 +73,18 @@ def workspace(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several readers and cut its lineage.
 
-    With a checkpoint folder the rows are written there (reliable checkpoint:
-    survives executor loss without recomputation). Without one the rows are
-    persisted in memory and on disk, and a lost block is recomputed from the
-    lineage.
+    With a shared folder the rows are written there as a Parquet table and
+    read back: one pass over the plan (a reliable ``checkpoint`` of an
+    unpersisted plan computes it twice), a lost executor finds the rows on
+    shared storage, and later readers get column pruning and filter pushdown.
+    Without one the rows are persisted in memory and on disk, and a lost
+    block is recomputed from the lineage.
     """
-    if shared_dir(df.sparkSession, required=False):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if shared_dir(spark, required=False):
+        path = workspace(spark, "stored")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
@@ -97,3 +102,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     if n <= max_rows:
         return F.broadcast(kept), True
     return kept, False
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` split over every core when its files give fewer splits than that.
+
+    Parsing pages and documents is CPU-bound per row; a table stored as one
+    large row group would otherwise be parsed by a single task. Inputs that
+    already have enough splits (any table of real size) are left as they
+    are, so this never adds a shuffle to a large scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
