@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casascope.operators import extract as X
 from casascope.rules import DEFAULT_RULES, Rules
 from casascope.session import materialize, spread, workspace
-from casascope.sources import sinks
+from casascope.sources import sinks, staging
 from casascope.sources.tables import read_table
 
 
@@ -77,7 +77,7 @@ def extract_adverts(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_R
     """Crawl job: seeds and archive to staged advert documents.
 
     Writes, below ``output_dir``: ``staged/`` the documents as JSON Lines
-    partitioned by micro-zone (replacing the previous crawl), ``misses/`` the
+    one per line, partitioned by micro-zone (replacing the previous crawl), ``misses/`` the
     links without a page, ``seed_quarantine/`` malformed seed lines. Returns
     the staged adverts.
     """
@@ -89,5 +89,5 @@ def extract_adverts(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_R
     adverts, misses = X.split_found(materialize(X.link_pages(seeds, pages, rules)))
     staged = sinks.replace_table(adverts, f"{out}/adverts")
     sinks.replace_table(misses, f"{out}/misses")
-    X.render_documents(staged).write.mode("overwrite").partitionBy("microzone").json(f"{out}/staged")
+    staging.write_staged_documents(X.render_documents(staged), f"{out}/staged")
     return staged

@@ -1,2 +1,3 @@
-"""Readers and writers: Parquet tables, seed files, page archives, staged JSON,
-CSV/JSON exports, dated history folders, opportunity state versions and JDBC."""
+"""Readers and writers: Parquet tables, seed files, page archives, the staging area,
+CSV/JSON exports, dated history folders, opportunity state versions, the table
+catalog and JDBC."""
