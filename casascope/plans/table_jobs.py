@@ -11,10 +11,11 @@ from casascope.sources.tables import read_table
 
 
 def project_video_metadata(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flat video records, also written as JSON Lines."""
+    """Flat video records, written as JSON Lines; returns them read back."""
     records = tables.project_video_metadata(read_table(spark, base_dir, "video_playlists"))
-    sinks.write_json_lines(records, output_dir or workspace(spark, "video_records"))
-    return records
+    out = output_dir or workspace(spark, "video_records")
+    sinks.write_json_lines(records, out)
+    return sinks.read_json_records(spark, out, records.schema)
 
 
 def promote_header(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -77,6 +77,13 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
 
 
+def read_json_records(spark: SparkSession, path: str, schema, array_files: bool = False) -> DataFrame:
+    """Flat records from JSON Lines, or from files that each hold one JSON
+    array of records (``array_files``); the schema is explicit, so a field
+    missing from every record still comes back as a null column."""
+    return spark.read.schema(schema).option("multiLine", array_files).json(path)
+
+
 def date_folder(root: str, date: dt.date) -> str:
     return f"{root.rstrip('/')}/snapshot_date={date.isoformat()}"
 

@@ -48,3 +48,20 @@ def test_init_tables_creates_missing_and_keeps_existing(spark, tmp_path):
     catalog.init_tables(spark, root)
     assert spark.read.parquet(paths["size_bands"]).count() == 5
     assert spark.read.parquet(paths["opportunities"]).columns[0] == "listing_id"
+
+
+def test_json_records_from_arrays_and_lines(spark, tmp_path):
+    from casascope.sources import sinks
+
+    schema = "id string, title string, view_count bigint, like_count bigint"
+    # Made-up records: an array file with a missing field, an emoji title and a null count.
+    (tmp_path / "arrays").mkdir()
+    (tmp_path / "arrays" / "dump.json").write_text(
+        '[{"id": "a", "title": "Intro 🎬 – part 1", "view_count": 12},\n'
+        ' {"id": "b", "title": null, "view_count": 3, "like_count": null}]', encoding="utf-8")
+    rows = sinks.read_json_records(spark, str(tmp_path / "arrays"), schema, array_files=True)
+    got = sorted(tuple(r) for r in rows.collect())
+    assert got == [("a", "Intro 🎬 – part 1", 12, None), ("b", None, 3, None)]
+    sinks.write_json_lines(rows, str(tmp_path / "lines"))
+    again = sinks.read_json_records(spark, str(tmp_path / "lines"), schema)
+    assert sorted(tuple(r) for r in again.collect()) == got
