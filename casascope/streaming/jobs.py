@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from casascope.operators import benchmarks as bm
 from casascope.operators import documents as docs_ops
 from casascope.operators import history
-from casascope.operators.opportunities import STATE_COLUMNS
+from casascope.operators.cleaning import clean_listings
+from casascope.operators.opportunities import STATE_COLUMNS, advance_opportunities
 from casascope.plans.opportunity_jobs import advance_state
 from casascope.plans.snapshot import SnapshotChain
 from casascope.rules import DEFAULT_RULES, Rules
-from casascope.session import workspace
+from casascope.session import materialize, workspace
 from casascope.sources import sinks
-from casascope.sources.tables import collect_loads, load_manifest, load_rows, read_table
+from casascope.sources.tables import collect_loads, load_manifest, load_rows, read_table, rows_of_loads
 from casascope.streaming.sources import table_stream
 
 
@@ -135,30 +136,32 @@ def commit_snapshots(spark: SparkSession, landed: DataFrame, loads, start: DataF
     """Advance the state over every complete landed snapshot not yet committed,
     in date order: all dates strictly before ``before`` (all dates when None).
 
-    Each date's state is computed on its latest load from the previous
-    version and written once as ``state/version=<date>``; its listing and
-    benchmark histories come from its earliest load (the first load of a day
+    Cleaning, benchmarks and scores of all pending dates are computed in one
+    pass (their keys include the snapshot date) and stored once, partitioned
+    by date; only the state step runs date by date, each reading the previous
+    version and writing ``state/version=<date>`` once. Listing and benchmark
+    histories come from each date's earliest load (the first load of a day
     wins) and are appended once per date.
     """
-    dates = sorted({d for d, _ in loads})
-    if before is not None:
-        dates = [d for d in dates if d < before]
     state_root = f"{out}/state"
-    done = []
+    dates = sorted({d for d, _ in loads if before is None or d < before})
+    dates = [d for d in dates if not sinks.is_complete(spark, f"{state_root}/version={d.isoformat()}")]
+    if not dates:
+        return []
+    first = {d: _load_times(loads, d)[0] for d in dates}
+    latest = {d: _load_times(loads, d)[1] for d in dates}
+    sinks.append_dated(history.listing_history_rows(landed, rules, first), f"{out}/listing_history", dates=dates)
+    first_clean = materialize(clean_listings(rows_of_loads(landed, first), rules))
+    sinks.append_dated(bm.trim_segments(first_clean, rules).benchmarks.select("snapshot_date", *bm.BENCHMARK_COLUMNS),
+                       f"{out}/benchmark_history", dates=dates)
+    latest_clean = first_clean if first == latest else materialize(clean_listings(rows_of_loads(landed, latest), rules))
+    scored = sinks.replace_table(bm.score(bm.trim_segments(latest_clean, rules), rules),
+                                 workspace(spark, "scored"), partition_by=["snapshot_date"])
     for date in dates:
-        if sinks.is_complete(spark, f"{state_root}/version={date.isoformat()}"):
-            continue
-        first, latest = _load_times(loads, date)
-        chain = _chain(landed, date, latest, rules)
-        first_chain = chain if first == latest else _chain(landed, date, first, rules)
-        sinks.append_dated(history.listing_history_rows(landed, rules, {date: first}),
-                           f"{out}/listing_history", dates=[date])
-        sinks.append_dated(first_chain.trimmed.benchmarks.select("snapshot_date", *bm.BENCHMARK_COLUMNS),
-                           f"{out}/benchmark_history", dates=[date])
-        state = advance_state(chain, _prior_state(spark, state_root, date, start), rules)
-        sinks.write_version(state, state_root, date.isoformat())
-        done.append(date)
-    return done
+        todays = scored.filter(F.col("snapshot_date") == F.lit(date))
+        prior = _prior_state(spark, state_root, date, start)
+        sinks.write_version(advance_opportunities(prior, todays, date, rules), state_root, date.isoformat())
+    return dates
 
 
 def stream_snapshots(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES,
