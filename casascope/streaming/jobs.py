@@ -44,27 +44,70 @@ def _earliest_per_date(loads) -> dict:
     return picked
 
 
+class Landing:
+    """Listing loads landed as they arrive, with a manifest of the loads.
+
+    Each micro-batch is written once under ``rows/epoch=<id>/`` partitioned
+    by snapshot date (a replayed batch rewrites its own folder) and its loads
+    under ``loads/epoch=<id>/``, so finding the loads never scans the rows and
+    reading one date prunes to its folders. Loads arrive in ``loaded_at``
+    order, so a load is complete once a later one has landed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.rows_root, self.loads_root = f"{root}/rows", f"{root}/loads"
+
+    def add(self, batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            batch.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{self.rows_root}/epoch={epoch_id}")
+            load_manifest(batch).write.mode("overwrite").parquet(f"{self.loads_root}/epoch={epoch_id}")
+        finally:
+            batch.unpersist()
+
+    def loads(self) -> list:
+        if not sinks.list_dirs(self.spark, self.loads_root):
+            return []
+        return collect_loads(self.spark.read.option("basePath", self.loads_root).parquet(f"{self.loads_root}/epoch=*"))
+
+    def rows(self) -> DataFrame:
+        return self.spark.read.option("basePath", self.rows_root).parquet(f"{self.rows_root}/epoch=*").drop("epoch")
+
+
+def _first_loads(loads, complete_before=None) -> dict:
+    """Earliest load of each date, keeping only loads older than ``complete_before``."""
+    picked = _earliest_per_date(loads)
+    if complete_before is None:
+        return picked
+    return {d: t for d, t in picked.items() if t < complete_before}
+
+
 def stream_listing_history(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES,
                            output_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Dated listing history built from listing loads read as a stream.
 
-    Per micro-batch the loads are taken in ``loaded_at`` order; a load whose
-    date is already complete in the history adds nothing.
+    Loads are landed as they arrive (a load may span micro-batches). A date's
+    folder is written once, from its earliest load, as soon as that load is
+    complete (a later load has landed); a later load of a date already
+    written adds nothing. Returns the written history plus, for a date whose
+    first load is the newest one landed, its rows read from the landing.
     """
     out = output_dir or workspace(spark, "stream_listing_history")
     target = f"{out}/history"
+    landing = Landing(spark, f"{out}/landing")
+
+    def commit(loads, complete_before) -> None:
+        have = sinks.present_dates(spark, target)
+        picked = {d: t for d, t in _first_loads(loads, complete_before).items() if d not in have}
+        if picked:
+            rows = history.listing_history_rows(landing.rows(), rules, picked)
+            sinks.append_dated(rows, target, dates=sorted(picked))
 
     def add_loads(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            picked = _earliest_per_date(collect_loads(batch))
-            have = sinks.present_dates(spark, target)
-            picked = {d: t for d, t in picked.items() if d not in have}
-            if picked:
-                rows = history.listing_history_rows(batch, rules, picked)
-                sinks.append_dated(rows, target, dates=list(picked))
-        finally:
-            batch.unpersist()
+        landing.add(batch, epoch_id)
+        loads = landing.loads()
+        commit(loads, max(t for _, t in loads))
 
     query = (
         table_stream(spark, base_dir, "listing_rows", files_per_batch)
@@ -74,7 +117,18 @@ def stream_listing_history(spark: SparkSession, base_dir: str, rules: Rules = DE
         .start()
     )
     _run(query)
-    return sinks.read_dated(spark, target).select(*history.HISTORY_COLUMNS)
+    loads = landing.loads()
+    if not loads:
+        return spark.createDataFrame([], history.HISTORY_SCHEMA)
+    newest = max(t for _, t in loads)
+    commit(loads, newest)
+    written = sinks.present_dates(spark, target)
+    pending = {d: t for d, t in _first_loads(loads).items() if d not in written}
+    result = sinks.read_dated(spark, target, history.HISTORY_SCHEMA) if written else None
+    if pending:
+        extra = history.listing_history_rows(landing.rows(), rules, pending).select(*history.HISTORY_COLUMNS)
+        result = extra if result is None else result.select(*history.HISTORY_COLUMNS).unionByName(extra)
+    return result.select(*history.HISTORY_COLUMNS)
 
 
 STAGED_COLUMNS = [
@@ -169,13 +223,9 @@ def stream_snapshots(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_
                      close_last: bool = False) -> DataFrame:
     """Carry the opportunity state forward one whole snapshot at a time.
 
-    Each micro-batch of listing loads is landed once under
-    ``landing/epoch=<id>/snapshot_date=<date>`` (a replayed batch rewrites
-    its own folder) together with a one-row-per-load manifest, so reading one
-    snapshot prunes to its date folders and finding the loads never scans the
-    rows. A snapshot is complete once a later date has landed; complete
-    snapshots are committed in date order, each on its latest load, starting
-    from ``tracked_opportunities``.
+    Loads are landed as they arrive (see ``Landing``). A snapshot is complete
+    once a later date has landed; complete snapshots are committed in date
+    order, each on its latest load, starting from ``tracked_opportunities``.
 
     The newest date may still receive another load, so it is not committed:
     its state is returned computed from the last committed version, and a
@@ -183,26 +233,13 @@ def stream_snapshots(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_
     finished) commits it. Returns the state after the last landed snapshot.
     """
     out = output_dir or workspace(spark, "stream_snapshots")
-    landing, manifests = f"{out}/landing", f"{out}/loads"
+    landing = Landing(spark, f"{out}/landing")
     start = read_table(spark, base_dir, "tracked_opportunities")
 
-    def landed_loads() -> list:
-        if not sinks.list_dirs(spark, manifests):
-            return []
-        return collect_loads(spark.read.option("basePath", manifests).parquet(f"{manifests}/epoch=*"))
-
-    def landed_rows() -> DataFrame:
-        return spark.read.option("basePath", landing).parquet(f"{landing}/epoch=*").drop("epoch")
-
     def land(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            batch.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{landing}/epoch={epoch_id}")
-            load_manifest(batch).write.mode("overwrite").parquet(f"{manifests}/epoch={epoch_id}")
-        finally:
-            batch.unpersist()
-        loads = landed_loads()
-        commit_snapshots(spark, landed_rows(), loads, start, out, rules, before=max(d for d, _ in loads))
+        landing.add(batch, epoch_id)
+        loads = landing.loads()
+        commit_snapshots(spark, landing.rows(), loads, start, out, rules, before=max(d for d, _ in loads))
 
     query = (
         table_stream(spark, base_dir, "listing_rows", files_per_batch)
@@ -212,10 +249,10 @@ def stream_snapshots(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_
         .start()
     )
     _run(query)
-    loads = landed_loads()
+    loads = landing.loads()
     if not loads:
         return start.select(*STATE_COLUMNS)
-    landed = landed_rows()
+    landed = landing.rows()
     last = max(d for d, _ in loads)
     commit_snapshots(spark, landed, loads, start, out, rules, before=None if close_last else last)
     if close_last:

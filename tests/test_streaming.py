@@ -70,6 +70,23 @@ def test_listing_history_stream_restart(spark, sf0001, tmp_path):
     assert _rows(streamed) == _rows(batch)
 
 
+def test_listing_history_stream_with_loads_split_across_batches(spark, sf0001, tmp_path):
+    loads = _split(pq.read_table(os.path.join(sf0001, "listing_rows.parquet")), "loaded_at")
+    # Each load arrives as two files, one micro-batch each, and the run stops
+    # between the two halves of a load.
+    halves = [half for load in loads for half in (load.slice(0, load.num_rows // 2),
+                                                  load.slice(load.num_rows // 2))]
+    base = str(tmp_path / "in")
+    arrivals = Arrivals(sf0001, base, "listing_rows", halves)
+    out = str(tmp_path / "out")
+    arrivals.send(5)
+    partial = jobs.stream_listing_history(spark, base, output_dir=out, files_per_batch=1)
+    assert partial.count() > 0
+    arrivals.send(len(halves))
+    streamed = jobs.stream_listing_history(spark, base, output_dir=out, files_per_batch=1)
+    assert _rows(streamed) == _rows(history_jobs.append_listing_history(spark, sf0001))
+
+
 def test_staged_documents_stream_restart(spark, sf0001, tmp_path):
     slices = _split(pq.read_table(os.path.join(sf0001, "advert_docs.parquet")), "staged_at", parts=4)
     base = str(tmp_path / "in")
