@@ -20,19 +20,21 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def build_session(
     master: str = "local[*]",
     app_name: str = "casascope",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
 ) -> SparkSession:
     """Session with the settings the pipeline is tuned for.
 
     AQE re-plans joins and coalesces shuffle partitions at run time and splits
     skewed join partitions; timestamps are read in UTC; the web UI stays off.
+    ``shuffle_partitions`` is set only when given: on a cluster, keep it at
+    or above the total core count and let AQE merge small partitions, since
+    AQE can merge partitions but never split a large aggregate's.
     ``checkpoint_dir`` is applied only when the cluster has not set one.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -41,6 +43,8 @@ def build_session(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not shared_dir(spark, required=False):
