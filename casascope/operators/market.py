@@ -80,3 +80,33 @@ def segment_price_quantiles(listings: DataFrame, accuracy: int = 10_000) -> Data
         F.col("_q")[2].alias("p75_price_sqm"),
         "max_price_sqm",
     )
+
+
+def opportunity_lifetimes(scored: DataFrame, daily: DataFrame, last_date: dt.date, limit: float) -> DataFrame:
+    """Per advert that was ever an opportunity (deviation at most ``limit``
+    in some snapshot): the first snapshot it qualified in, with its micro-zone,
+    price and deviation then; how many snapshots it qualified in; its last
+    sighting on the market; whole weeks from qualifying to that sighting; and
+    whether it is still listed on ``last_date``.
+
+    ``scored`` holds the scored listings of many snapshots (one row per
+    advert and date); ``daily`` the listings present on each date, outliers
+    included, so an advert trimmed later still counts as on the market.
+    """
+    cheap = scored.filter(F.col("deviation") <= F.lit(limit)).groupBy("listing_id").agg(
+        F.min("snapshot_date").alias("first_cheap"),
+        F.min_by(F.struct("microzone", "price", "deviation"), "snapshot_date").alias("_first"),
+        F.count(F.lit(1)).alias("n_cheap_snapshots"),
+    )
+    seen = daily.groupBy("listing_id").agg(F.max("snapshot_date").alias("last_seen"))
+    return cheap.join(seen, "listing_id", "left").select(
+        "listing_id",
+        F.col("_first.microzone").alias("microzone"),
+        "first_cheap",
+        F.col("_first.price").alias("price"),
+        F.col("_first.deviation").alias("deviation"),
+        "n_cheap_snapshots",
+        "last_seen",
+        (F.datediff("last_seen", "first_cheap") / 7).cast("int").alias("weeks_on_market"),
+        (F.col("last_seen") == F.lit(last_date)).alias("still_listed"),
+    )

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casascope.operators import history, market
+from casascope.operators import benchmarks as bm
+from casascope.operators import cleaning, history, market
 from casascope.plans.snapshot import chain_from_dir
 from casascope.rules import DEFAULT_RULES, Rules
-from casascope.sources.tables import chosen_loads, read_table
+from casascope.session import materialize
+from casascope.sources.tables import chosen_loads, read_table, rows_of_loads
 
 
 def time_on_market(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -27,3 +29,17 @@ def segment_price_quantiles(spark: SparkSession, base_dir: str, snapshot_date=No
                             rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Spread of price per m² inside each segment after both outlier trims."""
     return market.segment_price_quantiles(chain_from_dir(spark, base_dir, snapshot_date, rules).trimmed.kept)
+
+
+def opportunity_lifetimes(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How long under-priced homes stay listed after they first qualify.
+
+    Every snapshot's latest load is cleaned, trimmed and scored in one pass
+    (segment keys include the date), so there is no loop over dates.
+    """
+    rows = read_table(spark, base_dir, "listing_rows")
+    picked = chosen_loads(rows, "latest")
+    clean = materialize(cleaning.clean_listings(rows_of_loads(rows, picked), rules))
+    scored = bm.score(bm.trim_segments(clean, rules), rules)
+    daily = history.daily_listings(rows, rules, picked)
+    return market.opportunity_lifetimes(scored, daily, max(picked), rules.prune_limit)

@@ -9,6 +9,7 @@ import pytest
 from casascope.operators import market
 from casascope.plans import market_jobs as M
 from casascope.plans import oracle as sql
+from casascope.sources.tables import read_table
 from tests.helpers import assert_same_rows
 
 
@@ -77,3 +78,29 @@ def test_agency_share_ties_share_a_rank(spark):
     assert rows[("Z1", "A")]["rank"] == 1 and rows[("Z1", "A")]["share"] == 0.5
     assert rows[("Z1", "B")]["rank"] == rows[("Z1", "C")]["rank"] == 2
     assert rows[("Z2", "Private")]["share"] == 1.0
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd_dir"])
+def test_opportunity_lifetimes_against_a_loop_over_dates(spark, request, which):
+    from casascope.plans import history_jobs, listing_jobs
+
+    base = request.getfixturevalue(which)
+    seen = {}
+    for r in history_jobs.price_change_log(spark, base).select("listing_id", "snapshot_date").collect():
+        seen[r["listing_id"]] = max(seen.get(r["listing_id"], r["snapshot_date"]), r["snapshot_date"])
+    listing_rows = read_table(spark, base, "listing_rows")
+    dates = sorted(r[0] for r in listing_rows.select("snapshot_date").distinct().collect())
+    expected = {}
+    for date in dates:
+        for r in listing_jobs.find_opportunities(spark, base, date).collect():
+            first = expected.setdefault(r["listing_id"], [date, r["microzone"], r["price"], r["deviation"], 0])
+            first[4] += 1
+    got = {r["listing_id"]: r for r in M.opportunity_lifetimes(spark, base).collect()}
+    assert set(got) == set(expected)
+    for listing_id, (first, zone, price, deviation, n) in expected.items():
+        r = got[listing_id]
+        assert (r["first_cheap"], r["microzone"], r["price"], r["n_cheap_snapshots"]) == (first, zone, price, n)
+        assert abs(r["deviation"] - deviation) < 1e-12
+        assert r["last_seen"] == seen[listing_id]
+        assert r["weeks_on_market"] == (seen[listing_id] - first).days // 7
+        assert r["still_listed"] == (seen[listing_id] == dates[-1])
