@@ -57,21 +57,22 @@ def chosen_loads(listing_rows: DataFrame, which: str = "latest") -> dict:
 def resolve_snapshot(
     listing_rows: DataFrame, snapshot_date: dt.date | str | None = None
 ) -> tuple[dt.date, dt.datetime]:
-    """The snapshot date to process (default: the latest) and its latest load."""
-    if snapshot_date is None:
-        snapshot_date = listing_rows.agg(F.max("snapshot_date")).first()[0]
+    """The snapshot date to process (default: the latest) and its latest load.
+
+    One aggregate over two narrow columns; with a date given, the date filter
+    reaches the Parquet scan and skips the row groups of other dates.
+    """
+    if isinstance(snapshot_date, str):
+        snapshot_date = dt.date.fromisoformat(snapshot_date)
+    rows = listing_rows
+    if snapshot_date is not None:
+        rows = rows.filter(F.col("snapshot_date") == F.lit(snapshot_date))
+    latest = rows.agg(F.max(F.struct("snapshot_date", "loaded_at")).alias("m")).first()["m"]
+    if latest is None or latest["loaded_at"] is None:
         if snapshot_date is None:
             raise ValueError("listing_rows is empty")
-    elif isinstance(snapshot_date, str):
-        snapshot_date = dt.date.fromisoformat(snapshot_date)
-    loaded_at = (
-        listing_rows.filter(F.col("snapshot_date") == F.lit(snapshot_date))
-        .agg(F.max("loaded_at"))
-        .first()[0]
-    )
-    if loaded_at is None:
         raise ValueError(f"no load for snapshot {snapshot_date}")
-    return snapshot_date, loaded_at
+    return latest["snapshot_date"], latest["loaded_at"]
 
 
 def load_rows(listing_rows: DataFrame, snapshot_date, loaded_at) -> DataFrame:
