@@ -134,6 +134,10 @@ def stream_listing_history(spark: SparkSession, base_dir: str, rules: Rules = DE
 STAGED_COLUMNS = [
     "doc_id", "listing_id", "microzone", "sqm", "price", "floor", "excluded", "bathrooms", "snapshot_date",
 ]
+STAGED_SCHEMA = (
+    "doc_id bigint, listing_id string, microzone string, sqm int, price bigint, floor string, "
+    "excluded boolean, bathrooms int, snapshot_date date"
+)
 
 
 def stream_staged_documents(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES,
@@ -141,32 +145,36 @@ def stream_staged_documents(spark: SparkSession, base_dir: str, rules: Rules = D
     """Normalize advert documents as they arrive into listing rows per snapshot.
 
     A document is stamped with its own snapshot date however late it arrives.
-    Rows go to ``listings/`` partitioned by snapshot date and rejects to
-    ``quarantine/``, both through Spark's exactly-once file sink.
+    Each micro-batch is parsed once; its rows go to ``listings/`` partitioned
+    by snapshot date and then by micro-batch, its rejects to
+    ``quarantine/epoch=<id>/``. Writes replace only the folders of their own
+    micro-batch, so a batch replayed after a restart is neither lost nor
+    counted twice.
     """
     out = output_dir or workspace(spark, "stream_staged_documents")
-    docs = table_stream(spark, base_dir, "advert_docs", files_per_batch)
-    rows = (
-        docs_ops.normalize_listings(docs, None, rules)
-        .select(*STAGED_COLUMNS)
-        .writeStream.format("parquet")
-        .partitionBy("snapshot_date")
-        .option("path", f"{out}/listings")
-        .option("checkpointLocation", f"{out}/checkpoint_listings")
-        .trigger(availableNow=True)
-        .start()
-    )
-    rejects = (
-        docs_ops.quarantine_documents(docs)
-        .filter(F.col("reason").isNotNull())
-        .writeStream.format("parquet")
-        .option("path", f"{out}/quarantine")
-        .option("checkpointLocation", f"{out}/checkpoint_quarantine")
+
+    def add_documents(batch: DataFrame, epoch_id: int) -> None:
+        checked = docs_ops.check_documents(batch, None, rules).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            (
+                docs_ops.loadable(checked).select(*STAGED_COLUMNS).withColumn("epoch", F.lit(epoch_id))
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("snapshot_date", "epoch").parquet(f"{out}/listings")
+            )
+            docs_ops.rejected(checked).write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch_id}")
+        finally:
+            checked.unpersist()
+
+    query = (
+        table_stream(spark, base_dir, "advert_docs", files_per_batch)
+        .writeStream.foreachBatch(add_documents)
+        .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    _run(rows)
-    _run(rejects)
+    _run(query)
+    if not sinks.path_exists(spark, f"{out}/listings"):
+        return spark.createDataFrame([], STAGED_SCHEMA)
     return spark.read.parquet(f"{out}/listings").select(*STAGED_COLUMNS)
 
 

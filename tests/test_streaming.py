@@ -100,7 +100,7 @@ def test_staged_documents_stream_restart(spark, sf0001, tmp_path):
     got = _rows(streamed)
     assert got == _rows(batch)
     assert max(got.values()) == 1
-    rejects = spark.read.parquet(f"{out}/quarantine")
+    rejects = spark.read.parquet(f"{out}/quarantine").drop("epoch")
     expected = document_jobs.quarantine_documents(spark, sf0001).filter("reason IS NOT NULL")
     assert _rows(rejects.select("doc_id", "reason")) == _rows(expected.select("doc_id", "reason"))
 
