@@ -17,10 +17,6 @@ from casascope.rules import DEFAULT_RULES, Rules
 from casascope.sources.tables import chosen_loads, rows_of_loads
 
 HISTORY_COLUMNS = ["listing_id", "microzone", "sqm", "price", "band", "snapshot_date", "loaded_at"]
-HISTORY_SCHEMA = (
-    "listing_id string, microzone string, sqm int, price bigint, band string, "
-    "snapshot_date date, loaded_at timestamp"
-)
 
 
 def listing_history_rows(listing_rows: DataFrame, rules: Rules = DEFAULT_RULES, picked: dict | None = None) -> DataFrame:

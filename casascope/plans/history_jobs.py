@@ -9,7 +9,7 @@ from casascope.operators import benchmarks as bm
 from casascope.operators import cleaning, history
 from casascope.rules import DEFAULT_RULES, Rules
 from casascope.session import materialize, workspace
-from casascope.sources import sinks
+from casascope.sources import catalog, sinks
 from casascope.sources.tables import chosen_loads, read_table, rows_of_loads
 
 
@@ -22,10 +22,18 @@ def append_listing_history(spark: SparkSession, base_dir: str, rules: Rules = DE
     """Dated listing history, one folder per snapshot date; a date already
     complete in ``output_dir`` is left untouched, so replays change nothing."""
     rows = _rows(spark, base_dir)
-    picked = chosen_loads(rows, "earliest")
     out = output_dir or workspace(spark, "listing_history")
-    sinks.append_dated(history.listing_history_rows(rows, rules, picked), out, dates=list(picked))
-    return sinks.read_dated(spark, out).select(*history.HISTORY_COLUMNS)
+    picked = _missing(spark, out, chosen_loads(rows, "earliest"))
+    if picked:
+        sinks.append_dated(history.listing_history_rows(rows, rules, picked), out, dates=list(picked))
+    return sinks.read_dated(spark, out, catalog.LISTING_HISTORY).select(*history.HISTORY_COLUMNS)
+
+
+def _missing(spark: SparkSession, out: str, picked: dict) -> dict:
+    """The dates of ``picked`` not yet complete in the history at ``out``:
+    only those are computed, so a daily run does not redo the whole history."""
+    have = sinks.present_dates(spark, out)
+    return {d: t for d, t in picked.items() if d not in have}
 
 
 def benchmark_history_rows(listing_rows: DataFrame, rules: Rules = DEFAULT_RULES, picked: dict | None = None) -> DataFrame:
@@ -39,10 +47,11 @@ def append_benchmark_history(spark: SparkSession, base_dir: str, rules: Rules =
                              output_dir: str | None = None) -> DataFrame:
     """Dated benchmark history: each date's trimmed benchmarks from its first load."""
     rows = _rows(spark, base_dir)
-    picked = chosen_loads(rows, "earliest")
     out = output_dir or workspace(spark, "benchmark_history")
-    sinks.append_dated(benchmark_history_rows(rows, rules, picked), out, dates=list(picked))
-    return sinks.read_dated(spark, out).select("snapshot_date", *bm.BENCHMARK_COLUMNS)
+    picked = _missing(spark, out, chosen_loads(rows, "earliest"))
+    if picked:
+        sinks.append_dated(benchmark_history_rows(rows, rules, picked), out, dates=list(picked))
+    return sinks.read_dated(spark, out, catalog.BENCHMARK_HISTORY).select("snapshot_date", *bm.BENCHMARK_COLUMNS)
 
 
 def zone_price_trend(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES,

@@ -25,7 +25,7 @@ from casascope.plans.opportunity_jobs import advance_state
 from casascope.plans.snapshot import SnapshotChain
 from casascope.rules import DEFAULT_RULES, Rules
 from casascope.session import materialize, workspace
-from casascope.sources import sinks
+from casascope.sources import catalog, sinks
 from casascope.sources.tables import collect_loads, load_manifest, load_rows, read_table, rows_of_loads
 from casascope.streaming.sources import table_stream
 
@@ -119,12 +119,12 @@ def stream_listing_history(spark: SparkSession, base_dir: str, rules: Rules = DE
     _run(query)
     loads = landing.loads()
     if not loads:
-        return spark.createDataFrame([], history.HISTORY_SCHEMA)
+        return spark.createDataFrame([], catalog.LISTING_HISTORY)
     newest = max(t for _, t in loads)
     commit(loads, newest)
     written = sinks.present_dates(spark, target)
     pending = {d: t for d, t in _first_loads(loads).items() if d not in written}
-    result = sinks.read_dated(spark, target, history.HISTORY_SCHEMA) if written else None
+    result = sinks.read_dated(spark, target, catalog.LISTING_HISTORY) if written else None
     if pending:
         extra = history.listing_history_rows(landing.rows(), rules, pending).select(*history.HISTORY_COLUMNS)
         result = extra if result is None else result.select(*history.HISTORY_COLUMNS).unionByName(extra)

@@ -22,3 +22,13 @@ def test_history_replay_is_unchanged(spark, sf0001, tmp_path):
     first = sorted(map(tuple, Hj.append_listing_history(spark, sf0001, output_dir=out).collect()))
     again = sorted(map(tuple, Hj.append_listing_history(spark, sf0001, output_dir=out).collect()))
     assert first == again and first
+
+
+def test_benchmark_history_adds_only_missing_dates(spark, sf0001, tmp_path):
+    out = str(tmp_path / "benchmarks")
+    first = sorted(map(tuple, Hj.append_benchmark_history(spark, sf0001, output_dir=out).collect()))
+    stored = sorted(p.name for p in tmp_path.joinpath("benchmarks").iterdir() if p.name.startswith("snapshot_date="))
+    again = sorted(map(tuple, Hj.append_benchmark_history(spark, sf0001, output_dir=out).collect()))
+    assert first == again and first
+    assert sorted(p.name for p in tmp_path.joinpath("benchmarks").iterdir()
+                  if p.name.startswith("snapshot_date=")) == stored
