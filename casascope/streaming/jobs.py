@@ -47,21 +47,26 @@ def _earliest_per_date(loads) -> dict:
 class Landing:
     """Listing loads landed as they arrive, with a manifest of the loads.
 
-    Each micro-batch is written once under ``rows/epoch=<id>/`` partitioned
-    by snapshot date (a replayed batch rewrites its own folder) and its loads
-    under ``loads/epoch=<id>/``, so finding the loads never scans the rows and
-    reading one date prunes to its folders. Loads arrive in ``loaded_at``
-    order, so a load is complete once a later one has landed.
+    Rows go to ``rows/snapshot_date=<date>/epoch=<id>/`` (a replayed batch
+    rewrites only its own folders) and each batch's loads to
+    ``loads/epoch=<id>/``. Finding the loads never scans the rows, and a step
+    reads only the date folders it needs, so the cost of a step does not grow
+    with the length of the stream. Loads arrive in ``loaded_at`` order, so a
+    load is complete once a later one has landed.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, schema):
+        self.spark, self.schema = spark, schema
         self.rows_root, self.loads_root = f"{root}/rows", f"{root}/loads"
 
     def add(self, batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            batch.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{self.rows_root}/epoch={epoch_id}")
+            (
+                batch.withColumn("epoch", F.lit(epoch_id))
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("snapshot_date", "epoch").parquet(self.rows_root)
+            )
             load_manifest(batch).write.mode("overwrite").parquet(f"{self.loads_root}/epoch={epoch_id}")
         finally:
             batch.unpersist()
@@ -71,8 +76,12 @@ class Landing:
             return []
         return collect_loads(self.spark.read.option("basePath", self.loads_root).parquet(f"{self.loads_root}/epoch=*"))
 
-    def rows(self) -> DataFrame:
-        return self.spark.read.option("basePath", self.rows_root).parquet(f"{self.rows_root}/epoch=*").drop("epoch")
+    def rows(self, dates) -> DataFrame:
+        """Landed rows of the snapshot dates ``dates``."""
+        folders = [f"{self.rows_root}/snapshot_date={d.isoformat()}" for d in sorted(set(dates))]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.option("basePath", self.rows_root).parquet(*folders).drop("epoch")
 
 
 def _first_loads(loads, complete_before=None) -> dict:
@@ -95,13 +104,14 @@ def stream_listing_history(spark: SparkSession, base_dir: str, rules: Rules = DE
     """
     out = output_dir or workspace(spark, "stream_listing_history")
     target = f"{out}/history"
-    landing = Landing(spark, f"{out}/landing")
+    source = table_stream(spark, base_dir, "listing_rows", files_per_batch)
+    landing = Landing(spark, f"{out}/landing", source.schema)
 
     def commit(loads, complete_before) -> None:
         have = sinks.present_dates(spark, target)
         picked = {d: t for d, t in _first_loads(loads, complete_before).items() if d not in have}
         if picked:
-            rows = history.listing_history_rows(landing.rows(), rules, picked)
+            rows = history.listing_history_rows(landing.rows(picked), rules, picked)
             sinks.append_dated(rows, target, dates=sorted(picked))
 
     def add_loads(batch: DataFrame, epoch_id: int) -> None:
@@ -110,8 +120,7 @@ def stream_listing_history(spark: SparkSession, base_dir: str, rules: Rules = DE
         commit(loads, max(t for _, t in loads))
 
     query = (
-        table_stream(spark, base_dir, "listing_rows", files_per_batch)
-        .writeStream.foreachBatch(add_loads)
+        source.writeStream.foreachBatch(add_loads)
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -126,7 +135,7 @@ def stream_listing_history(spark: SparkSession, base_dir: str, rules: Rules = DE
     pending = {d: t for d, t in _first_loads(loads).items() if d not in written}
     result = sinks.read_dated(spark, target, catalog.LISTING_HISTORY) if written else None
     if pending:
-        extra = history.listing_history_rows(landing.rows(), rules, pending).select(*history.HISTORY_COLUMNS)
+        extra = history.listing_history_rows(landing.rows(pending), rules, pending).select(*history.HISTORY_COLUMNS)
         result = extra if result is None else result.select(*history.HISTORY_COLUMNS).unionByName(extra)
     return result.select(*history.HISTORY_COLUMNS)
 
@@ -193,7 +202,7 @@ def _chain(landed: DataFrame, date: dt.date, loaded_at: dt.datetime, rules: Rule
     return SnapshotChain(load_rows(landed, date, loaded_at), date, loaded_at, rules)
 
 
-def commit_snapshots(spark: SparkSession, landed: DataFrame, loads, start: DataFrame, out: str,
+def commit_snapshots(spark: SparkSession, landing: Landing, loads, start: DataFrame, out: str,
                      rules: Rules = DEFAULT_RULES, before: dt.date | None = None) -> list[dt.date]:
     """Advance the state over every complete landed snapshot not yet committed,
     in date order: all dates strictly before ``before`` (all dates when None).
@@ -210,6 +219,7 @@ def commit_snapshots(spark: SparkSession, landed: DataFrame, loads, start: DataF
     dates = [d for d in dates if not sinks.is_complete(spark, f"{state_root}/version={d.isoformat()}")]
     if not dates:
         return []
+    landed = landing.rows(dates)
     first = {d: _load_times(loads, d)[0] for d in dates}
     latest = {d: _load_times(loads, d)[1] for d in dates}
     sinks.append_dated(history.listing_history_rows(landed, rules, first), f"{out}/listing_history", dates=dates)
@@ -241,17 +251,17 @@ def stream_snapshots(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_
     finished) commits it. Returns the state after the last landed snapshot.
     """
     out = output_dir or workspace(spark, "stream_snapshots")
-    landing = Landing(spark, f"{out}/landing")
+    source = table_stream(spark, base_dir, "listing_rows", files_per_batch)
+    landing = Landing(spark, f"{out}/landing", source.schema)
     start = read_table(spark, base_dir, "tracked_opportunities")
 
     def land(batch: DataFrame, epoch_id: int) -> None:
         landing.add(batch, epoch_id)
         loads = landing.loads()
-        commit_snapshots(spark, landing.rows(), loads, start, out, rules, before=max(d for d, _ in loads))
+        commit_snapshots(spark, landing, loads, start, out, rules, before=max(d for d, _ in loads))
 
     query = (
-        table_stream(spark, base_dir, "listing_rows", files_per_batch)
-        .writeStream.foreachBatch(land)
+        source.writeStream.foreachBatch(land)
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -260,11 +270,10 @@ def stream_snapshots(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_
     loads = landing.loads()
     if not loads:
         return start.select(*STATE_COLUMNS)
-    landed = landing.rows()
     last = max(d for d, _ in loads)
-    commit_snapshots(spark, landed, loads, start, out, rules, before=None if close_last else last)
+    commit_snapshots(spark, landing, loads, start, out, rules, before=None if close_last else last)
     if close_last:
         return spark.read.parquet(f"{out}/state/version={last.isoformat()}").select(*STATE_COLUMNS)
     _, latest = _load_times(loads, last)
     prior = _prior_state(spark, f"{out}/state", last, start)
-    return advance_state(_chain(landed, last, latest, rules), prior, rules).select(*STATE_COLUMNS)
+    return advance_state(_chain(landing.rows([last]), last, latest, rules), prior, rules).select(*STATE_COLUMNS)
