@@ -3,9 +3,9 @@
 Each job runs its stream with ``trigger(availableNow=True)``: everything that
 has arrived is processed in micro-batches and the query stops, which is how a
 scheduled incremental run works. The checkpoint folder records what was
-consumed; outputs are written so that a replayed micro-batch changes nothing
-(date folders are written once, state versions once, and the file sink is
-exactly-once).
+consumed; outputs are written so that a replayed micro-batch changes nothing:
+date folders and state versions are written once, and a micro-batch's own
+folders are replaced as a whole.
 """
 
 from __future__ import annotations
