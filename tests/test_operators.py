@@ -198,3 +198,27 @@ def test_exclusion_flags(spark):
     ]
     flags = {r["doc_id"]: r["excluded"] for r in docs_ops.flag_excluded(_docs(spark, bodies)).collect()}
     assert flags == {0: False, 1: True, 2: True, 3: True, 4: True, 5: False}
+
+
+def test_shuffle_join_beyond_the_broadcast_bound_gives_the_same_result(spark, sf001):
+    import dataclasses
+
+    from casascope.plans.snapshot import chain_from_dir
+
+    def run(rules):
+        chain = chain_from_dir(spark, sf001, rules=rules)
+        trimmed = chain.trimmed
+        scored = Counter(tuple(r) for r in bm.score(trimmed, rules).collect())
+        benchmarks = Counter(tuple(r) for r in trimmed.benchmarks.collect())
+        return trimmed.broadcast_used, scored, benchmarks
+
+    small, scored_b, bench_b = run(DEFAULT_RULES)
+    # Beyond the bound, and with Spark's own size-based broadcast off, the
+    # segment statistics meet the listings in a shuffle join.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big, scored_s, bench_s = run(dataclasses.replace(DEFAULT_RULES, max_broadcast_rows=0))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert small and not big
+    assert scored_b == scored_s and bench_b == bench_s
