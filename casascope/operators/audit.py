@@ -37,10 +37,12 @@ def cleaning_audit(load: DataFrame, trimmed, rules: Rules = DEFAULT_RULES) -> Da
     filters = load.select(reason.alias("r")).groupBy("r").agg(F.count(F.lit(1)).alias("n")).select(
         F.coalesce(F.col("r"), F.lit("filtered")).alias("stage"), "n"
     )
-    filtered = filter_listings(load, rules)
-    by_id = dedupe_across_zones(filtered)
+    # Cross-zone de-duplication keeps exactly one row per (date, id), so its
+    # row count is the number of distinct keys: a shuffle of two narrow
+    # columns instead of whole rows.
+    keys = filter_listings(load, rules).select("snapshot_date", "listing_id").distinct()
     stages = (
-        filters.unionByName(_stage_count(by_id, "by_id"))
+        filters.unionByName(_stage_count(keys, "by_id"))
         .unionByName(_stage_count(trimmed.clean, "clean"))
         .unionByName(_stage_count(trimmed.flagged_1.filter(~F.col("_trim")), "kept_1"))
         .unionByName(_stage_count(trimmed.kept, "kept_2"))
