@@ -1,7 +1,7 @@
 """The cleaning and benchmark chain of one snapshot, built once and shared.
 
 Several reports read the same clean listings, so the chain is materialized
-once (``materialize``: a reliable checkpoint in the shared folder) and every
+once (``materialize``: a Parquet table in the shared folder) and every
 later step reads the stored rows instead of re-running the de-duplication
 shuffles.
 """
