@@ -108,15 +108,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     return kept, False
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` split over every core when its files give fewer splits than that.
+def spread(df: DataFrame, per_split: int = 64) -> DataFrame:
+    """``df`` split over more tasks when its files give too few splits.
 
     Parsing pages and documents is CPU-bound per row; a table stored as one
-    large row group would otherwise be parsed by a single task. Inputs that
-    already have enough splits (any table of real size) are left as they
-    are, so this never adds a shuffle to a large scan.
+    large row group would otherwise be parsed by a single task. Only when
+    fewer than a quarter of the cores would be busy is the input redistributed,
+    into at most ``per_split`` parts per original split, so a large table
+    (many files, even if fewer than the cores of a big cluster) is never
+    shuffled just to parse it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    splits = df.rdd.getNumPartitions()
+    if splits * 4 >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(min(cores, splits * per_split))

@@ -222,3 +222,14 @@ def test_shuffle_join_beyond_the_broadcast_bound_gives_the_same_result(spark, sf
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert small and not big
     assert scored_b == scored_s and bench_b == bench_s
+
+
+def test_spread_only_redistributes_inputs_with_too_few_splits(spark):
+    from casascope.session import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread(one).rdd.getNumPartitions() == min(cores, 64)
+    many = spark.range(100).repartition(cores)
+    assert spread(many).rdd.getNumPartitions() == cores
+    assert sorted(r[0] for r in spread(one).collect()) == list(range(100))
