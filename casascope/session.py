@@ -8,6 +8,8 @@ finds them again.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -54,13 +56,20 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder for checkpoints and job outputs, from the session."""
+    """The shared folder for checkpoints and job outputs, from the session.
+
+    In local mode a required folder that isn't set is a temporary one; on a cluster it must be set.
+    """
     directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         directory = spark.conf.get(CHECKPOINT_CONF, None)
         if directory:
             spark.sparkContext.setCheckpointDir(directory)
             directory = spark.sparkContext.getCheckpointDir() or directory
+    if not directory and required and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        # One machine runs everything, so its own disk is shared by all tasks.
+        directory = tempfile.mkdtemp(prefix="casascope-")
+        spark.sparkContext.setCheckpointDir(directory)
     if not directory and required:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a shared folder so jobs "
