@@ -35,7 +35,6 @@ PROPERTY = _struct(
     condition=_struct(id=S),
     description=S,
 )
-CORRUPT_FIELD = "_corrupt_record"
 
 # The raw advert document: listing, the portal's flags, the feature list, and
 # the provenance fields added by the crawler.
@@ -50,17 +49,19 @@ RAW_DOCUMENT = _struct(
     microzone=S,
     url=S,
 )
-_PARSE_SCHEMA = T.StructType(RAW_DOCUMENT.fields + [T.StructField(CORRUPT_FIELD, S)])
 
 
 def parse_document(body: Column) -> Column:
-    """Parse JSON text into ``RAW_DOCUMENT`` plus a corrupt-record field that
-    holds the text when it is not a JSON object."""
-    return F.from_json(body, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    """Parse JSON text into ``RAW_DOCUMENT``; null when it is not a JSON object.
+
+    Validity is a question of its own: in an object with a field of an
+    unexpected type only that field is null, and the rest is loaded.
+    """
+    return F.when(F.json_object_keys(body).isNotNull(), F.from_json(body, RAW_DOCUMENT))
 
 
 def is_invalid(doc: Column) -> Column:
-    return doc.isNull() | doc[CORRUPT_FIELD].isNotNull()
+    return doc.isNull()
 
 
 def first_property(doc: Column) -> Column:

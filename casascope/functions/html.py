@@ -1,7 +1,7 @@
-"""Column expressions that read the portal's flat HTML markup.
+"""Column expressions that read the portal's HTML markup.
 
 Pages are matched with regular expressions over the raw text: the markup of
-interest (a result list, a hydration script, a feature list) is flat, so
+interest (a result list, a hydration script, a feature list) is simple, so
 built-in ``regexp_extract`` / ``regexp_extract_all`` and higher-order array
 functions read it inside the JVM, page by page, in the scan stage.
 """
@@ -22,20 +22,45 @@ def _class_block(tag: str, css_class: str) -> str:
     )
 
 
-def has_class_block(html: Column, tag: str, css_class: str) -> Column:
-    return html.rlike(_class_block(tag, css_class))
-
-
 def class_block(html: Column, tag: str, css_class: str) -> Column:
     """Inner text of the first element ``tag`` carrying ``css_class``, or null."""
     pattern = _class_block(tag, css_class)
     return F.when(html.rlike(pattern), F.regexp_extract(html, pattern, 1))
 
 
-def list_item_hrefs(block: Column) -> Column:
-    """For each ``li`` of a list, the ``href`` of its first anchor; items with
-    no anchor, or whose first anchor has no ``href``, are skipped."""
-    items = F.regexp_extract_all(block, F.lit(r"(?is)<li\b[^>]*>(.*?)</li\s*>"), 1)
+def list_items(html: Column, css_class: str) -> Column:
+    """The ``li`` elements of the first ``ul`` carrying ``css_class``, with all
+    they hold; null without such a list.
+
+    The page is cut at every list and item tag. Only items one level deep are
+    items of this list; a list nested in one is part of it.
+    """
+    opening = _class_block("ul", css_class).removesuffix(r"(.*?)</ul\s*>")
+    parts = F.split(F.regexp_extract(html, opening + ".*", 0), r"(?i)(?=</?(?:ul|li)\b)")
+
+    def add(state: Column, part: Column) -> Column:
+        depth, items = state["depth"], state["items"]
+        starts_item = (depth == 1) & part.rlike(r"(?i)^</?li\b")
+        longer = F.concat(F.slice(items, 1, F.size(items) - 1), F.array(F.concat(F.element_at(items, -1), part)))
+        return F.struct(
+            # After its end the list stays closed, whatever follows on the page.
+            F.when(depth == -1, -1)
+            .when(part.rlike(r"(?i)^<ul\b"), depth + 1)
+            .when(part.rlike(r"(?i)^</ul\b"), F.when(depth == 1, -1).otherwise(depth - 1))
+            .otherwise(depth).alias("depth"),
+            F.when(starts_item, F.concat(items, F.array(part)))
+            .when((depth >= 1) & (F.size(items) > 0), longer)
+            .otherwise(items).alias("items"),
+        )
+
+    empty = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("items"))
+    items = F.aggregate(parts, empty, add, lambda state: state["items"])
+    return F.when(html.rlike(opening), F.filter(items, lambda item: item.rlike(r"(?i)^<li\b")))
+
+
+def item_hrefs(items: Column) -> Column:
+    """The ``href`` of each item's first anchor; items with no anchor, or whose
+    first anchor has no ``href``, are skipped."""
     anchor_attrs = F.transform(
         items, lambda li: F.when(li.rlike(r"(?is)<a\b"), F.regexp_extract(li, r"(?is)<a\b([^>]*)>", 1))
     )
@@ -55,6 +80,30 @@ def list_item_hrefs(block: Column) -> Column:
     return F.filter(values, lambda h: h.isNotNull())
 
 
+#: Named character references that Italian adverts use; ``amp`` last, as it can be part of another.
+ENTITIES = {
+    "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\u00a0", "euro": "€", "deg": "°", "sup2": "²",
+    "agrave": "à", "egrave": "è", "eacute": "é", "igrave": "ì", "ograve": "ò", "ugrave": "ù", "Egrave": "È",
+    "amp": "&",
+}
+
+
+def element_text(inner: Column) -> Column:
+    """Text of an element: its tags removed, character references decoded, stripped."""
+    text = F.regexp_replace(inner, r"(?s)<!--.*?-->|<[^>]*>", "")
+    numbers = F.array_distinct(F.regexp_extract_all(text, F.lit(r"&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"), F.lit(0)))
+
+    def decode(done: Column, reference: Column) -> Column:
+        digits = F.regexp_extract(reference, "[0-9a-fA-F]+", 0)
+        code = F.when(reference.rlike("^&#[xX]"), digits).otherwise(F.hex(digits.cast("bigint")))
+        return F.replace(done, reference, F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32"))
+
+    text = F.aggregate(numbers, text, decode)
+    for name, character in ENTITIES.items():
+        text = F.replace(text, F.lit(f"&{name};"), F.lit(character))
+    return strip(text)
+
+
 def script_by_id(html: Column, element_id: str) -> Column:
     """Text inside the first ``<script>`` whose id is ``element_id``, or null."""
     pattern = rf"(?is)<script\b[^>]*\bid\s*=\s*[\"']{element_id}[\"'][^>]*>(.*?)</script\s*>"
@@ -78,8 +127,8 @@ def feature_lists(html: Column) -> Column:
     return F.when(
         block.isNotNull(),
         F.struct(
-            F.transform(F.regexp_extract_all(block, F.lit(r"(?is)<dt\b[^>]*>(.*?)</dt\s*>"), 1), strip).alias("k"),
-            F.transform(F.regexp_extract_all(block, F.lit(r"(?is)<dd\b[^>]*>(.*?)</dd\s*>"), 1), strip).alias("v"),
+            F.transform(F.regexp_extract_all(block, F.lit(r"(?is)<dt\b[^>]*>(.*?)</dt\s*>"), 1), element_text).alias("k"),
+            F.transform(F.regexp_extract_all(block, F.lit(r"(?is)<dd\b[^>]*>(.*?)</dd\s*>"), 1), element_text).alias("v"),
         ),
     )
 

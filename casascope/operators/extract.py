@@ -61,13 +61,6 @@ def latest_per_url(rows: DataFrame) -> DataFrame:
     return pick_one(rows, ["url"], ["fetched_at", "page_id"], largest=True)
 
 
-def latest_fetch(pages: DataFrame) -> DataFrame:
-    """Per URL, the status of its latest fetch of any outcome."""
-    return latest_per_url(pages.select("url", "fetched_at", "page_id", "http_status")).select(
-        "url", F.col("http_status").alias("last_status")
-    )
-
-
 def resolve_pages(frontier: DataFrame, pages: DataFrame) -> DataFrame:
     """Each frontier URL (repeats kept) with the id and body of its latest
     successful fetch, and ``found``. Only archive rows of frontier URLs are
@@ -84,9 +77,11 @@ def resolve_pages(frontier: DataFrame, pages: DataFrame) -> DataFrame:
 
 def page_links(pages: DataFrame) -> DataFrame:
     """Result pages with the advert hrefs of their first ``ul.annunci-list``."""
-    block = H.class_block(F.col("html"), "ul", "annunci-list")
-    return pages.filter(successful(pages) & block.isNotNull()).select(
-        "page_id", "url", "fetched_at", H.list_item_hrefs(block).alias("hrefs")
+    return (
+        pages.filter(successful(pages))
+        .select("page_id", "url", H.list_items(F.col("html"), "annunci-list").alias("_items"))
+        .filter(F.col("_items").isNotNull())
+        .select("page_id", "url", H.item_hrefs(F.col("_items")).alias("hrefs"))
     )
 
 
@@ -102,29 +97,31 @@ def result_pages(seeds: DataFrame, pages: DataFrame) -> DataFrame:
     ``seed_url``, ``page_no``, ``url``, ``hrefs``, ``n_links``. A served page
     without a result list counts as a page with no links.
 
-    Pages are matched to seeds on their URL alone; only the matched result
-    pages (a small share of the archive) have their HTML parsed.
+    One pass over the archive: a URL can be a seed's first page and, if it ends
+    in ``&pag=n``, the n-th page of another. Only pages of known seeds have their
+    HTML parsed, and only the links found move on. Jobs store this small table
+    and hand it to the steps below.
     """
     seed_urls = seeds.select(F.col("url").alias("seed_url")).distinct()
-    numbered = F.regexp_extract(F.col("url"), r"^(.*)&pag=([1-9][0-9]*)$", 2)
-    base = F.regexp_extract(F.col("url"), r"^(.*)&pag=([1-9][0-9]*)$", 1)
-    candidates = pages.filter(successful(pages)).select(
-        "url", "fetched_at", "page_id", "html",
-        F.when(numbered != "", base).alias("_base"),
-        F.when(numbered != "", numbered.try_cast("int")).alias("_n"),
-    )
-    first = candidates.join(seed_urls, candidates["url"] == seed_urls["seed_url"]).select(
-        "seed_url", F.lit(1).alias("page_no"), "url", "fetched_at", "page_id", "html"
-    )
-    later = candidates.filter(F.col("_n") > 1).join(
-        seed_urls, candidates["_base"] == seed_urls["seed_url"]
-    ).select("seed_url", F.col("_n").alias("page_no"), "url", "fetched_at", "page_id", "html")
-    latest = pick_one(first.unionByName(later), ["seed_url", "page_no", "url"], ["fetched_at", "page_id"], largest=True)
-    block = H.class_block(F.col("html"), "ul", "annunci-list")
-    hrefs = F.coalesce(H.list_item_hrefs(block), F.array().cast("array<string>"))
-    return latest.select("seed_url", "page_no", "url", hrefs.alias("hrefs")).withColumn(
-        "n_links", F.size("hrefs")
-    )
+    numbered = r"^(.*)&pag=([1-9][0-9]*)$"
+    later = F.regexp_extract("url", numbered, 2).try_cast("int")
+    places = F.array(
+        F.struct(F.col("url").alias("seed_url"), F.lit(1).alias("page_no")),
+        F.struct(F.regexp_extract("url", numbered, 1).alias("seed_url"), later.alias("page_no")),
+    )
+    matched = (
+        pages.filter(successful(pages))
+        .select("url", "fetched_at", "page_id", "html", F.explode(places).alias("_place"))
+        .select("url", "fetched_at", "page_id", "html", "_place.*")
+        .filter((F.col("page_no") > 1) | (F.col("seed_url") == F.col("url")))
+        .join(seed_urls, "seed_url")
+    )
+    hrefs = F.coalesce(H.item_hrefs(F.col("_items")), F.array().cast("array<string>"))
+    parsed = matched.select(
+        "seed_url", "page_no", "url", "fetched_at", "page_id", H.list_items(F.col("html"), "annunci-list").alias("_items")
+    ).select("seed_url", "page_no", "url", "fetched_at", "page_id", hrefs.alias("hrefs"))
+    latest = pick_one(parsed, ["seed_url", "page_no", "url"], ["fetched_at", "page_id"], largest=True)
+    return latest.select("seed_url", "page_no", "url", "hrefs", F.size("hrefs").alias("n_links"))
 
 
 def kept_pages(result: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -143,18 +140,17 @@ def kept_pages(result: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def follow_pagination(seeds: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def follow_pagination(result: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Links of each seed's kept result pages: seed_url, page_no, position, href."""
-    result = result_pages(seeds, pages)
     kept = kept_pages(result, rules).select("seed_url", "page_no")
     return result.join(kept, ["seed_url", "page_no"], "left_semi").select(
         "seed_url", "page_no", F.posexplode("hrefs").alias("pos", "href")
     ).select("seed_url", "page_no", (F.col("pos") + 1).cast("int").alias("position"), "href")
 
 
-def next_page_urls(seeds: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def next_page_urls(result: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """URL of the page after each kept full page."""
-    kept = kept_pages(result_pages(seeds, pages), rules)
+    kept = kept_pages(result, rules)
     return kept.filter(F.col("n_links") >= rules.page_size).select(
         "seed_url",
         F.concat(F.col("seed_url"), F.lit("&pag="), (F.col("page_no") + 1).cast("string")).alias("url"),
@@ -168,9 +164,8 @@ def tag_provenance(seeds: DataFrame, links: DataFrame) -> DataFrame:
     ).select("href", "seed_url", "microzone", "zone_desc")
 
 
-def links_per_seed(seeds: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def links_per_seed(seeds: DataFrame, result: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Links and kept pages found for each seed row (zero when none)."""
-    result = result_pages(seeds, pages)
     kept = kept_pages(result, rules)
     per_seed = kept.groupBy("seed_url").agg(
         F.sum("n_links").alias("n_links"), F.count(F.lit(1)).alias("n_pages")
@@ -182,18 +177,21 @@ def links_per_seed(seeds: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_RU
     )
 
 
-def missing_pages(seeds: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def missing_pages(seeds: DataFrame, pages: DataFrame, result: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """URLs the crawl needs that the archive cannot serve, with their kind and
     the status of their latest fetch."""
     needed = (
         seeds.select("url", F.lit(1).alias("_kind"))
-        .unionByName(next_page_urls(seeds, pages, rules).select("url", F.lit(2).alias("_kind")))
-        .unionByName(follow_pagination(seeds, pages, rules).select(F.col("href").alias("url"), F.lit(3).alias("_kind")))
+        .unionByName(next_page_urls(result, rules).select("url", F.lit(2).alias("_kind")))
+        .unionByName(follow_pagination(result, rules).select(F.col("href").alias("url"), F.lit(3).alias("_kind")))
         .groupBy("url").agg(F.min("_kind").alias("_kind"))
     )
-    served = pages.filter(successful(pages)).select("url")
-    missing = needed.join(served, "url", "left_anti")
-    return missing.join(latest_fetch(pages.join(missing.select("url"), "url", "left_semi")), "url", "left").select(
+    # One small row per URL of the archive answers both questions: served at all, and last status.
+    fetched = pages.groupBy("url").agg(
+        F.max(successful(pages)).alias("_served"),
+        F.max_by("http_status", F.struct("fetched_at", "page_id")).alias("last_status"),
+    )
+    return needed.join(fetched, "url", "left").filter(~F.coalesce("_served", F.lit(False))).select(
         "url",
         F.element_at(F.array(F.lit("seed"), F.lit("result_page"), F.lit("advert")), F.col("_kind")).alias("kind"),
         F.col("last_status").cast("int").alias("last_status"),
@@ -229,49 +227,24 @@ def advert_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     return latest_per_url(parsed).select("url", "payload", "features")
 
 
-def link_pages(seeds: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every advert link occurrence with its provenance and, when the archive
-    serves its URL, the parsed payload and features; ``found`` tells which."""
-    links = tag_provenance(seeds, follow_pagination(seeds, pages, rules))
-    served = advert_pages(pages, links.select(F.col("href").alias("url"))).select(
-        F.col("url").alias("href"), "payload", "features", F.lit(True).alias("found")
-    )
-    return links.join(served, "href", "left").select(
-        "seed_url", "microzone", F.col("href").alias("url"), "payload", "features",
-        F.coalesce(F.col("found"), F.lit(False)).alias("found"),
-    )
-
-
-def split_found(linked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(adverts, misses)`` of ``link_pages`` output."""
-    adverts = linked.filter(F.col("found")).select("seed_url", "microzone", "url", "payload", "features")
-    misses = linked.filter(~F.col("found")).select("seed_url", "microzone", "url")
-    return adverts, misses
-
-
-def extract_adverts(seeds: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
-    """Staged adverts (one per link occurrence with a served page) and misses.
-
-    Returns ``(adverts, misses)``: adverts have seed_url, microzone, url,
-    payload and features; misses list the links without a successful page.
-    """
-    return split_found(link_pages(seeds, pages, rules))
+def link_pages(seeds: DataFrame, pages: DataFrame, result: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Staged adverts: each link occurrence whose URL the archive serves, with
+    its provenance and the page's payload and features."""
+    links = tag_provenance(seeds, follow_pagination(result, rules))
+    served = advert_pages(pages, links.select(F.col("href").alias("url"))).withColumnRenamed("url", "href")
+    return links.join(served, "href").select("seed_url", "microzone", F.col("href").alias("url"), "payload", "features")
 
 
 def render_documents(adverts: DataFrame) -> DataFrame:
-    """Adverts as raw documents: the payload's fields plus the feature map as
-    ``details.value``, the micro-zone and the URL. A missing payload yields a
-    document without ``listing``."""
-    from casascope.functions.documents import RAW_DOCUMENT
-
-    parsed = F.from_json(F.col("payload"), RAW_DOCUMENT)
-    body = F.to_json(
-        F.struct(
-            parsed["listing"].alias("listing"),
-            parsed["trovakasa"].alias("trovakasa"),
-            F.struct(F.col("features").alias("value")).alias("details"),
-            F.col("microzone").alias("microzone"),
-            F.col("url").alias("url"),
-        )
-    )
-    return adverts.select("microzone", "url", body.alias("body"))
+    """Adverts as raw documents: every field of the payload, known or not, plus
+    the feature map as ``details.value``, the micro-zone and the URL. A missing
+    payload yields a document without ``listing``."""
+    added = F.to_json(F.struct(
+        F.struct(F.col("features").alias("value")).alias("details"), "microzone", "url"
+    ))
+    own = ("details", "microzone", "url")
+    fields = F.map_filter(F.from_json("payload", "map<string,variant>"), lambda name, _: ~name.isin(*own))
+    payload = F.to_json(fields)
+    # Two JSON objects become one: the payload's text up to its last brace, then the rest.
+    body = F.when(F.size(fields) > 0, F.concat(F.regexp_replace(payload, r"\}$", ","), F.substring(added, 2, 1 << 30)))
+    return adverts.select("microzone", "url", F.coalesce(body, added).alias("body"))

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casascope.session import bounded_broadcast
-
 
 def project_video_metadata(playlists: DataFrame) -> DataFrame:
     """One flat record per non-null playlist entry, in list order, with the
@@ -30,7 +28,7 @@ def project_video_metadata(playlists: DataFrame) -> DataFrame:
     )
 
 
-def promote_header(grids: DataFrame, header_row: int = 2, max_broadcast_rows: int = 200_000) -> DataFrame:
+def promote_header(grids: DataFrame, header_row: int = 2) -> DataFrame:
     """Long form of each grid: caption rows and the counter column dropped,
     row ``header_row`` as header, one output row per data row and header
     column; a short row gives null values."""
@@ -39,7 +37,6 @@ def promote_header(grids: DataFrame, header_row: int = 2, max_broadcast_rows: in
         .dropDuplicates(["table_id"])
         .select("table_id", F.slice("cells", 2, F.greatest(F.size("cells") - 1, F.lit(0))).alias("_header"))
     )
-    headers, _ = bounded_broadcast(headers, max_broadcast_rows)
     body = grids.filter(F.col("row_no") > header_row).dropDuplicates(["table_id", "row_no"])
     return body.join(headers, "table_id").select(
         "table_id", "row_no", "cells", F.posexplode("_header").alias("pos", "header")

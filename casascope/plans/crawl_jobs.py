@@ -40,15 +40,20 @@ def extract_links(spark: SparkSession, base_dir: str) -> DataFrame:
     return X.extract_links(_pages(spark, base_dir))
 
 
+def _results(seeds: DataFrame, pages: DataFrame) -> DataFrame:
+    """The links of all seeds' result pages, stored: the archive is parsed once for all steps."""
+    return materialize(X.result_pages(seeds, pages))
+
+
 def follow_pagination(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES,
                       output_dir: str | None = None) -> DataFrame:
     """Links of the kept result pages; next-page URLs the archive lacks are listed."""
-    seeds, pages = _seeds(spark, base_dir, rules), _pages(spark, base_dir)
-    nexts = X.next_page_urls(seeds, pages, rules)
+    seeds, pages = _seeds(spark, base_dir, rules), read_table(spark, base_dir, "page_archive")
+    result = _results(seeds, spread(pages))
     served = pages.filter(X.successful(pages)).select("url")
     out = output_dir or workspace(spark, "missing_next_pages")
-    sinks.replace_table(nexts.join(served, "url", "left_anti"), out)
-    return X.follow_pagination(seeds, pages, rules)
+    sinks.replace_table(X.next_page_urls(result, rules).join(served, "url", "left_anti"), out)
+    return X.follow_pagination(result, rules)
 
 
 def extract_embedded_json(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,34 +65,36 @@ def extract_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tag_provenance(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    seeds, pages = _seeds(spark, base_dir, rules), _pages(spark, base_dir)
-    return X.tag_provenance(seeds, X.follow_pagination(seeds, pages, rules))
+    seeds = _seeds(spark, base_dir, rules)
+    return X.tag_provenance(seeds, X.follow_pagination(_results(seeds, _pages(spark, base_dir)), rules))
 
 
 def links_per_seed(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return X.links_per_seed(_seeds(spark, base_dir, rules), _pages(spark, base_dir), rules)
+    seeds = _seeds(spark, base_dir, rules)
+    return X.links_per_seed(seeds, _results(seeds, _pages(spark, base_dir)), rules)
 
 
 def missing_pages(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return X.missing_pages(_seeds(spark, base_dir, rules), _pages(spark, base_dir), rules)
+    seeds, pages = _seeds(spark, base_dir, rules), read_table(spark, base_dir, "page_archive")
+    return X.missing_pages(seeds, pages, _results(seeds, spread(pages)), rules)
 
 
 def extract_adverts(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES,
                     output_dir: str | None = None) -> DataFrame:
     """Crawl job: seeds and archive to staged advert documents.
 
-    Writes, below ``output_dir``: ``staged/`` the documents as JSON Lines
-    one per line, partitioned by micro-zone (replacing the previous crawl), ``misses/`` the
-    links without a page, ``seed_quarantine/`` malformed seed lines. Returns
-    the staged adverts.
+    Writes, below ``output_dir``: ``adverts/`` the adverts found, ``staged/`` the
+    same as one JSON document per line, partitioned by micro-zone, ``misses/`` every
+    URL that the crawl needs and the archive lacks (seeds, result pages and
+    adverts), ``seed_quarantine/`` malformed seed lines. All replace those of the
+    previous crawl. Returns the adverts.
     """
     out = output_dir or workspace(spark, "extract_adverts")
     lines = read_table(spark, base_dir, "seed_lines")
     sinks.replace_table(X.malformed_seed_lines(lines), f"{out}/seed_quarantine")
-    seeds, pages = X.read_zone_seeds(lines, rules), _pages(spark, base_dir)
-    # Pages are parsed once; both outputs read the stored result.
-    adverts, misses = X.split_found(materialize(X.link_pages(seeds, pages, rules)))
-    staged = sinks.replace_table(adverts, f"{out}/adverts")
-    sinks.replace_table(misses, f"{out}/misses")
-    staging.write_staged_documents(X.render_documents(staged), f"{out}/staged")
-    return staged
+    seeds, pages = X.read_zone_seeds(lines, rules), read_table(spark, base_dir, "page_archive")
+    result = _results(seeds, spread(pages))
+    adverts = sinks.replace_table(X.link_pages(seeds, spread(pages), result, rules), f"{out}/adverts")
+    sinks.replace_table(X.missing_pages(seeds, pages, result, rules), f"{out}/misses")
+    staging.write_staged_documents(X.render_documents(adverts), f"{out}/staged")
+    return adverts

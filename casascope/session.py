@@ -106,11 +106,11 @@ def materialize(df: DataFrame) -> DataFrame:
 def bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     """Broadcast ``df`` only if it has at most ``max_rows`` rows.
 
-    ``df`` is persisted and counted first, so the decision rests on the real
+    ``df`` is stored and counted first, so the decision rests on the real
     size; above the bound the caller's join stays a shuffle join, which AQE
     can still split when a key is skewed.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = materialize(df)
     n = kept.count()
     if n <= max_rows:
         return F.broadcast(kept), True

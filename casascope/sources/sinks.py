@@ -48,10 +48,18 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
+#: Quotes are doubled inside quoted values, and null is told from empty text.
+CSV_FORMAT = {"escape": '"', "nullValue": r"\N"}
+
+
 def write_csv_sheet(df: DataFrame, path: str) -> None:
-    """Overwrite one CSV folder with a header row; dates as ``yyyy-MM-dd``."""
+    """Overwrite one CSV folder with a header row; dates as ``yyyy-MM-dd``.
+
+    ``read_csv_sheet`` gives back exactly these rows, whatever their text holds.
+    """
     (
         df.write.mode("overwrite")
+        .options(**CSV_FORMAT)
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -64,6 +72,8 @@ def write_csv_sheet(df: DataFrame, path: str) -> None:
 def read_csv_sheet(spark: SparkSession, path: str, schema) -> DataFrame:
     return (
         spark.read.option("header", True)
+        .options(**CSV_FORMAT)
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,16 +59,15 @@ class Landing:
         self.rows_root, self.loads_root = f"{root}/rows", f"{root}/loads"
 
     def add(self, batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            (
-                batch.withColumn("epoch", F.lit(epoch_id))
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("snapshot_date", "epoch").parquet(self.rows_root)
-            )
-            load_manifest(batch).write.mode("overwrite").parquet(f"{self.loads_root}/epoch={epoch_id}")
-        finally:
-            batch.unpersist()
+        (
+            batch.withColumn("epoch", F.lit(epoch_id))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("snapshot_date", "epoch").parquet(self.rows_root)
+        )
+        # The loads are counted on the files just written, so the batch is computed once.
+        schema = batch.schema.add("epoch", "long")
+        landed = self.spark.read.schema(schema).parquet(self.rows_root).where(F.col("epoch") == epoch_id)
+        load_manifest(landed).write.mode("overwrite").parquet(f"{self.loads_root}/epoch={epoch_id}")
 
     def loads(self) -> list:
         if not sinks.list_dirs(self.spark, self.loads_root):
@@ -163,16 +161,13 @@ def stream_staged_documents(spark: SparkSession, base_dir: str, rules: Rules = D
     out = output_dir or workspace(spark, "stream_staged_documents")
 
     def add_documents(batch: DataFrame, epoch_id: int) -> None:
-        checked = docs_ops.check_documents(batch, None, rules).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            (
-                docs_ops.loadable(checked).select(*STAGED_COLUMNS).withColumn("epoch", F.lit(epoch_id))
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("snapshot_date", "epoch").parquet(f"{out}/listings")
-            )
-            docs_ops.rejected(checked).write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch_id}")
-        finally:
-            checked.unpersist()
+        checked = materialize(docs_ops.check_documents(batch, None, rules))
+        (
+            docs_ops.loadable(checked).select(*STAGED_COLUMNS).withColumn("epoch", F.lit(epoch_id))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("snapshot_date", "epoch").parquet(f"{out}/listings")
+        )
+        docs_ops.rejected(checked).write.mode("overwrite").parquet(f"{out}/quarantine/epoch={epoch_id}")
 
     query = (
         table_stream(spark, base_dir, "advert_docs", files_per_batch)

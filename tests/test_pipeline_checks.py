@@ -2,6 +2,7 @@
 reading of the same pages and documents, and accounting identities of the
 load and cleaning jobs (kept plus removed equals the input)."""
 
+import datetime as dt
 import json
 from collections import Counter
 from html.parser import HTMLParser
@@ -178,9 +179,21 @@ def test_load_snapshot_accounts_for_every_document_and_replays(spark, sf0001, tm
 def test_crawl_and_load_stages_one_document_per_advert(spark, sf0001, tmp_path):
     out = str(tmp_path / "crawl")
     state = load_jobs.crawl_and_load(spark, sf0001, output_dir=out)
-    assert state.count() >= 0
-    adverts = spark.read.parquet(f"{out}/crawl/adverts").count()
-    misses = spark.read.parquet(f"{out}/crawl/misses").count()
-    links = crawl_jobs.tag_provenance(spark, sf0001).count()
-    assert adverts + misses == links
-    assert spark.read.parquet(f"{out}/documents").count() == adverts
+    adverts = spark.read.parquet(f"{out}/crawl/adverts")
+    misses = spark.read.parquet(f"{out}/crawl/misses")
+    links = crawl_jobs.tag_provenance(spark, sf0001)
+    missed = links.join(misses.filter("kind = 'advert'"), links["href"] == misses["url"], "left_semi")
+    assert adverts.count() + missed.count() == links.count()
+    seeds, archive = crawl_jobs.read_zone_seeds(spark, sf0001), read_table(spark, sf0001, "page_archive")
+    served = archive.filter("http_status = 200 AND html IS NOT NULL").select("url")
+    lacking = {r["url"] for r in seeds.join(served, "url", "left_anti").select("url").collect()}
+    assert lacking == {r["url"] for r in misses.filter("kind = 'seed'").collect()}
+    documents = spark.read.parquet(f"{out}/documents")
+    ids = {r["doc_id"] for r in documents.collect()}
+    assert len(ids) == documents.count() == adverts.count()
+    # The state is that of the same documents loaded on their own, and a second crawl gives the same ids.
+    prior = read_table(spark, sf0001, "tracked_opportunities")
+    alone = load_jobs.load_documents(documents, dt.date(2024, 3, 25), prior, str(tmp_path / "alone"))
+    assert Counter(map(tuple, state.collect())) == Counter(map(tuple, alone.collect()))
+    load_jobs.crawl_and_load(spark, sf0001, output_dir=str(tmp_path / "again"))
+    assert {r["doc_id"] for r in spark.read.parquet(str(tmp_path / "again" / "documents")).collect()} == ids
