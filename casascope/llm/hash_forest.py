@@ -83,8 +83,8 @@ def nearest_neighbours(
     k: int = 5,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    trees: int = 64,
-    candidate_share: float = 0.4,
+    trees: int = 128,
+    candidate_share: float = 0.5,
     rows_per_block: int = 8192,
     queries_per_block: int = 2048,
 ) -> DataFrame:
@@ -92,7 +92,7 @@ def nearest_neighbours(
 
     ``score`` is the cosine of the original vectors in double precision; ties go to the smaller
     id. A row is never its own neighbour, by id. In each block the forest ascends until it has
-    ``candidate_share`` of the rows: 0.4 finds over nine tenths of the true neighbours even if
+    ``candidate_share`` of the rows: half finds over nine tenths of the true neighbours even if
     vectors have no clusters, clustered ones need less. With fewer than ``k`` rows to offer, a
     query gets all of them.
 
