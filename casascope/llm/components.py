@@ -19,7 +19,8 @@ from casascope.session import materialize
 def _to_smallest(links: DataFrame) -> DataFrame:
     """Links (``node``, ``other``) rewired from each node's neighbours to its smallest one."""
     smallest = links.groupBy("node").agg(F.min("other").alias("least"))
-    return links.join(smallest.withColumn("least", F.least("node", "least")), "node")
+    # Stored, so that the join shuffles both sides by itself and can split a node with very many links.
+    return links.join(materialize(smallest.withColumn("least", F.least("node", "least"))), "node")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casascope.session import materialize
+
 DIGEST_BITS = 256
 #: Hex digits of the digest that the join compares.
 PREFIX_DIGITS = 8
@@ -75,7 +77,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", defa
         .select("host", "path", *_hashed("expression"))
     )
     index = known.select("rule", "host_length", "verdict", *_hashed("rule"))
-    decided = (
+    # Stored, so that the join back shuffles both sides by itself and can split a URL of very many pages.
+    decided = materialize(
         asked.alias("a").join(index.alias("i"), F.col("a.prefix") == F.col("i.prefix"))
         .where(F.col("a.digest") == F.col("i.digest"))
         .groupBy("host", "path")

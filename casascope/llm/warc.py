@@ -40,7 +40,8 @@ def resolve_revisits(
     hashed = pages.select(
         *own, F.sha2(payload, 256).alias("payload_digest"), F.octet_length(payload).cast("long").alias("payload_bytes")
     )
-    originals = (
+    # Stored, so that the join below shuffles both sides by itself and can split a payload that very many rows share.
+    originals = materialize(
         hashed.where(F.col("payload_bytes") >= min_bytes)
         .groupBy("payload_digest").agg(F.min(id_column).alias("original"), F.count("*").alias("times"))
         .where("times > 1").select("payload_digest", "original")
@@ -162,13 +163,16 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = False) ->
     records = files.mapInArrow(parse, schema)
     if not with_payload:
         records = materialize(records)
-    originals = (
-        records.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to_id"))
-        .agg(F.min("page_id").alias("refers_to"), F.first("payload_bytes").alias("original_bytes"),
-             F.first("payload_digest").alias("original_digest"))
-    )
-    return records.join(originals, "refers_to_id", "left").select(
-        "page_id", F.coalesce("payload_bytes", "original_bytes").alias("payload_bytes"),
-        F.coalesce("payload_digest", "original_digest").alias("payload_digest"),
-        "record_type", "refers_to", "url", *(["payload"] if with_payload else []),
+    revisits = records.where(F.col("refers_to_id").isNotNull())
+    referred = revisits.select(F.col("refers_to_id").alias("record_id")).distinct()
+    originals = materialize(
+        records.where("record_type = 'response'").join(referred, "record_id", "left_semi")
+        .groupBy(F.col("record_id").alias("refers_to_id"))
+        .agg(F.min("page_id").alias("refers_to"), F.first("payload_bytes").alias("payload_bytes"),
+             F.first("payload_digest").alias("payload_digest"))
     )
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"]
+    columns += ["payload"] if with_payload else []
+    responses = records.where(F.col("refers_to_id").isNull()).withColumn("refers_to", F.lit(None).cast("long"))
+    resolved = revisits.drop("payload_bytes", "payload_digest").join(originals, "refers_to_id", "left")
+    return responses.select(columns).union(resolved.select(columns))
