@@ -3,8 +3,8 @@
 Alternates two rewiring steps until nothing changes: each node first links its
 larger neighbours to the smallest node it knows, then its smaller ones. Every
 component ends as a star around its smallest node, after a number of rounds that
-grows with the logarithm of its size. Grouped minima combine before the shuffle and
-the joins can be split at run time, so a node with very many links is no bottleneck.
+grows with the logarithm of its size. Grouped minima combine before the shuffle; the
+links of one node meet in one task, as rows of two numbers.
 Each round is stored as a table, which cuts the lineage and survives lost executors.
 """
 
@@ -19,8 +19,7 @@ from casascope.session import materialize
 def _to_smallest(links: DataFrame) -> DataFrame:
     """Links (``node``, ``other``) rewired from each node's neighbours to its smallest one."""
     smallest = links.groupBy("node").agg(F.min("other").alias("least"))
-    # Stored, so that the join shuffles both sides by itself and can split a node with very many links.
-    return links.join(materialize(smallest.withColumn("least", F.least("node", "least"))), "node")
+    return links.join(smallest.withColumn("least", F.least("node", "least")), "node")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
