@@ -50,12 +50,12 @@ def reject_reason(rules: Rules = DEFAULT_RULES) -> Column:
     )
 
 
-def filter_listings(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def filter_listings(rows: DataFrame, rules: Rules = DEFAULT_RULES, extra: tuple[str, ...] = ()) -> DataFrame:
     """Drop auctions and new builds, zero prices and implausible surfaces.
 
-    Negative prices stay; repeated rows stay repeated.
+    Negative prices stay; repeated rows stay repeated. ``extra`` names further columns to keep.
     """
-    return rows.filter(keep_plausible(rules)).select(*LISTING_COLUMNS)
+    return rows.filter(keep_plausible(rules)).select(*LISTING_COLUMNS, *extra)
 
 
 def _orderable(dtype: T.DataType) -> bool:
@@ -161,22 +161,22 @@ def assign_size_band(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def band_listings(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Clean-listing shape: listing columns plus band, factor and segment."""
+def band_listings(df: DataFrame, rules: Rules = DEFAULT_RULES, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Clean-listing shape: listing columns plus band, factor and segment, and ``extra``."""
     return df.withColumns(
         {"band": band_of("sqm", rules), "factor": factor_of("sqm", rules)}
-    ).withColumn("segment", segment_of()).select(*CLEAN_COLUMNS)
+    ).withColumn("segment", segment_of()).select(*CLEAN_COLUMNS, *extra)
 
 
-def clean_listings(snapshot: DataFrame, rules: Rules = DEFAULT_RULES, compat: bool = False) -> DataFrame:
+def clean_listings(snapshot: DataFrame, rules: Rules = DEFAULT_RULES, compat: bool = False,
+                   extra: tuple[str, ...] = ()) -> DataFrame:
     """Filter, de-duplicate across zones, remove re-posts, then band.
 
     ``snapshot`` holds the rows of one load. ``compat`` reproduces the legacy
-    de-duplication, which keeps repeats and drops whole groups.
+    de-duplication, which keeps repeats and drops whole groups. ``extra`` names
+    further columns to carry from the kept rows, without ``compat`` only.
     """
-    kept = filter_listings(snapshot, rules)
     if compat:
-        kept = dedupe_reposts_compat(dedupe_across_zones_compat(kept))
-    else:
-        kept = dedupe_reposts(dedupe_across_zones(kept))
-    return band_listings(kept, rules)
+        return band_listings(dedupe_reposts_compat(dedupe_across_zones_compat(filter_listings(snapshot, rules))), rules)
+    kept = dedupe_reposts(dedupe_across_zones(filter_listings(snapshot, rules, extra)))
+    return band_listings(kept, rules, extra)

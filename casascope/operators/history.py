@@ -8,7 +8,7 @@ single join on (date, listing_id) rather than in a loop over dates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casascope.functions.scoring import band_of
@@ -34,10 +34,11 @@ def daily_listings(listing_rows: DataFrame, rules: Rules = DEFAULT_RULES, picked
     return cleaning.dedupe_across_zones(cleaning.filter_listings(rows_of_loads(listing_rows, picked), rules))
 
 
-def _next_date_map(dates) -> F.Column:
+def next_date(dates, date: str) -> Column:
+    """The one of ``dates`` that follows the column ``date``; null after the last."""
     dates = sorted(dates)
     pairs = [x for p, d in zip(dates, dates[1:]) for x in (F.lit(p), F.lit(d))]
-    return F.create_map(*pairs) if pairs else F.create_map().cast("map<date,date>")
+    return F.element_at(F.create_map(*pairs), F.col(date)) if pairs else F.lit(None).cast("date")
 
 
 def snapshot_changes(daily: DataFrame, dates) -> DataFrame:
@@ -50,7 +51,7 @@ def snapshot_changes(daily: DataFrame, dates) -> DataFrame:
         )
     cur = daily.select("snapshot_date", "listing_id", "price", F.col("microzone").alias("_zone_d"))
     prev = daily.select(
-        F.element_at(_next_date_map(dates), F.col("snapshot_date")).alias("snapshot_date"),
+        next_date(dates, "snapshot_date").alias("snapshot_date"),
         "listing_id", F.col("price").alias("previous_price"), F.col("microzone").alias("_zone_p"),
     ).filter(F.col("snapshot_date").isNotNull())
     both = cur.filter(F.col("snapshot_date") != F.lit(dates[0])).join(

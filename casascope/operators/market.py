@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casascope.functions.scoring import price_per_sqm
+from casascope.operators.history import next_date
 
 QUANTILES = (0.25, 0.5, 0.75)
 
@@ -110,3 +111,24 @@ def opportunity_lifetimes(scored: DataFrame, daily: DataFrame, last_date: dt.dat
         (F.datediff("last_seen", "first_cheap") / 7).cast("int").alias("weeks_on_market"),
         (F.col("last_seen") == F.lit(last_date)).alias("still_listed"),
     )
+
+
+def backtest_opportunities(scored: DataFrame, daily: DataFrame, dates, limit: float) -> DataFrame:
+    """Whether homes flagged as opportunities leave the market or change price sooner than others.
+
+    Per snapshot but the last, and per flag (deviation at most ``limit``): the scored listings, and
+    how many of them by the next snapshot were gone, cheaper or dearer. ``daily`` holds the listings
+    on the market on each of ``dates``, so one trimmed as an outlier next time isn't gone.
+    """
+    following = daily.select("listing_id", F.col("snapshot_date").alias("_next"), F.col("price").alias("_price"),
+                             F.lit(True).alias("_there"))
+    flagged = scored.select(
+        "snapshot_date", "listing_id", "price", next_date(dates, "snapshot_date").alias("_next"),
+        F.coalesce(F.col("deviation") <= F.lit(limit), F.lit(False)).alias("is_opportunity"),
+    ).where(F.col("_next").isNotNull())
+    return flagged.join(following, ["listing_id", "_next"], "left").groupBy("snapshot_date", "is_opportunity").agg(
+        F.count("*").alias("n_listings"),
+        F.count_if(F.col("_there").isNull()).alias("n_gone"),
+        F.count_if(F.col("_price") < F.col("price")).alias("n_cut"),
+        F.count_if(F.col("_price") > F.col("price")).alias("n_raised"),
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casascope.operators import extract as X
 from casascope.rules import DEFAULT_RULES, Rules
 from casascope.session import materialize, spread, workspace
-from casascope.sources import sinks, staging
+from casascope.sources import seed_files, sinks, staging
 from casascope.sources.tables import read_table
 
 
@@ -30,6 +30,15 @@ def read_zone_seeds(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_R
     return X.read_zone_seeds(lines, rules)
 
 
+def read_seed_file(spark: SparkSession, path: str, separator: str = "|", rules: Rules = DEFAULT_RULES,
+                   output_dir: str | None = None) -> DataFrame:
+    """Seed rows of the delimited file at ``path``; malformed records go to a quarantine
+    table with their number."""
+    records = materialize(seed_files.read_seed_records(spark, path, separator))
+    sinks.replace_table(seed_files.malformed_records(records), output_dir or workspace(spark, "seed_quarantine"))
+    return seed_files.seeds_of_records(records, rules)
+
+
 def resolve_pages(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each seed URL with its latest successful page, flagged when missing."""
     frontier = _seeds(spark, base_dir, rules).select("url")
@@ -80,9 +89,12 @@ def missing_pages(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RUL
 
 
 def extract_adverts(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES,
-                    output_dir: str | None = None) -> DataFrame:
+                    output_dir: str | None = None, seed_file: str | None = None,
+                    separator: str = "|") -> DataFrame:
     """Crawl job: seeds and archive to staged advert documents.
 
+    The seeds come from the delimited file ``seed_file`` if given, else from the table ``seed_lines``.
+
     Writes, below ``output_dir``: ``adverts/`` the adverts found, ``staged/`` the
     same as one JSON document per line, partitioned by micro-zone, ``misses/`` every
     URL that the crawl needs and the archive lacks (seeds, result pages and
@@ -90,9 +102,11 @@ def extract_adverts(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_R
     previous crawl. Returns the adverts.
     """
     out = output_dir or workspace(spark, "extract_adverts")
-    lines = read_table(spark, base_dir, "seed_lines")
-    sinks.replace_table(X.malformed_seed_lines(lines), f"{out}/seed_quarantine")
-    seeds, pages = X.read_zone_seeds(lines, rules), read_table(spark, base_dir, "page_archive")
+    if seed_file:
+        seeds = read_seed_file(spark, seed_file, separator, rules, f"{out}/seed_quarantine")
+    else:
+        seeds = read_zone_seeds(spark, base_dir, rules, f"{out}/seed_quarantine")
+    pages = read_table(spark, base_dir, "page_archive")
     result = _results(seeds, spread(pages))
     adverts = sinks.replace_table(X.link_pages(seeds, spread(pages), result, rules), f"{out}/adverts")
     sinks.replace_table(X.missing_pages(seeds, pages, result, rules), f"{out}/misses")

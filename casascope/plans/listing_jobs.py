@@ -13,10 +13,16 @@ from pyspark.sql import functions as F
 from casascope.operators import audit, benchmarks as bm, cleaning
 from casascope.plans.snapshot import chain_from_dir, snapshot_chain
 from casascope.rules import DEFAULT_RULES, Rules
-from casascope.session import workspace
+from casascope.session import materialize, workspace
 from casascope.sources import sinks
 from casascope.sources.tables import chosen_loads, read_table, rows_of_loads
 
+#: Columns of the exported listing sheet.
+SHEET_COLUMNS = [
+    "country", "region", "province", "city", "microzone", "listing_id", "url", "agency", "address",
+    "sqm", "band", "floor", "excluded", "bathrooms", "snapshot_date", "price",
+]
+
 
 def filter_listings(spark: SparkSession, base_dir: str, snapshot_date=None,
                     rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -114,6 +120,19 @@ def benchmark_report(spark: SparkSession, base_dir: str, snapshot_date=None,
     return sinks.read_csv_sheet(spark, out, report.schema)
 
 
+def export_listings(spark: SparkSession, base_dir: str, snapshot_date=None,
+                    rules: Rules = DEFAULT_RULES, output_dir: str | None = None) -> DataFrame:
+    """Overwrite a headed CSV sheet with the trimmed listings of a snapshot; returns it read back."""
+    load = chain_from_dir(spark, base_dir, snapshot_date, rules).load
+    place = ("country", "region", "province", "city", "excluded")
+    kept = bm.trim_segments(materialize(cleaning.clean_listings(load, rules, extra=place)), rules).kept
+    day = F.date_format("snapshot_date", "yyyy-MM-dd")
+    sheet = kept.withColumn("snapshot_date", day).select(*SHEET_COLUMNS)
+    out = output_dir or workspace(spark, "export_listings")
+    sinks.write_csv_sheet(sheet, out)
+    return sinks.read_csv_sheet(spark, out, sheet.schema)
+
+
 def cleaning_audit(spark: SparkSession, base_dir: str, snapshot_date=None,
                    rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rows each cleaning rule removed from the snapshot's latest load."""

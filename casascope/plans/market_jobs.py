@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from casascope.operators import benchmarks as bm
-from casascope.operators import cleaning, history, market
-from casascope.plans.snapshot import chain_from_dir
+from casascope.operators import cleaning, history, homes, market
+from casascope.plans.listing_jobs import clean_all_snapshots
+from casascope.plans.snapshot import chain_from_dir, snapshot_chain
 from casascope.rules import DEFAULT_RULES, Rules
 from casascope.session import materialize
 from casascope.sources.tables import chosen_loads, read_table, rows_of_loads
@@ -31,15 +32,39 @@ def segment_price_quantiles(spark: SparkSession, base_dir: str, snapshot_date=No
     return market.segment_price_quantiles(chain_from_dir(spark, base_dir, snapshot_date, rules).trimmed.kept)
 
 
+def _all_scored(rows: DataFrame, picked: dict, rules: Rules) -> DataFrame:
+    """The trimmed and scored listings of every snapshot, in one pass: segment keys include the date."""
+    clean = materialize(cleaning.clean_listings(rows_of_loads(rows, picked), rules))
+    return bm.score(bm.trim_segments(clean, rules), rules)
+
+
 def opportunity_lifetimes(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """How long under-priced homes stay listed after they first qualify.
+    """How long under-priced homes stay listed after they first qualify."""
+    rows = read_table(spark, base_dir, "listing_rows")
+    picked = chosen_loads(rows, "latest")
+    daily = history.daily_listings(rows, rules, picked)
+    return market.opportunity_lifetimes(_all_scored(rows, picked, rules), daily, max(picked), rules.prune_limit)
+
 
-    Every snapshot's latest load is cleaned, trimmed and scored in one pass
-    (segment keys include the date), so there is no loop over dates.
-    """
+def backtest_opportunities(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What became of flagged and other homes by the next snapshot, for every snapshot but the last."""
     rows = read_table(spark, base_dir, "listing_rows")
     picked = chosen_loads(rows, "latest")
-    clean = materialize(cleaning.clean_listings(rows_of_loads(rows, picked), rules))
-    scored = bm.score(bm.trim_segments(clean, rules), rules)
     daily = history.daily_listings(rows, rules, picked)
-    return market.opportunity_lifetimes(scored, daily, max(picked), rules.prune_limit)
+    return market.backtest_opportunities(_all_scored(rows, picked, rules), daily, list(picked), rules.prune_limit)
+
+
+def link_reposted_homes(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Which adverts of all snapshots offer the same home, since when and at what first price."""
+    rows = read_table(spark, base_dir, "listing_rows")
+    latest = rows_of_loads(rows, chosen_loads(rows, "latest"))
+    return homes.link_reposted_homes(cleaning.filter_listings(latest, rules))
+
+
+def estimate_fair_prices(spark: SparkSession, base_dir: str, snapshot_date=None,
+                         rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What each listing of a snapshot should cost, learned from the snapshots before it."""
+    rows = read_table(spark, base_dir, "listing_rows")
+    chain = snapshot_chain(rows, snapshot_date, rules)
+    earlier = clean_all_snapshots(rows, rules, before=chain.snapshot_date)
+    return homes.estimate_fair_prices(chain.clean, earlier)

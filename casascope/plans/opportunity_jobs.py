@@ -3,6 +3,8 @@ exports and one full state step for a snapshot."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,6 +80,24 @@ def advance_state(chain: SnapshotChain, prior: DataFrame, rules: Rules = DEFAULT
     return opp.advance_opportunities(prior, chain.scored, chain.snapshot_date, rules)
 
 
+def prior_state(spark: SparkSession, state_root: str, date: dt.date, start: DataFrame) -> DataFrame:
+    """The newest stored state before ``date``, or ``start`` if there is none."""
+    folder = sinks.latest_version_before(spark, state_root, date.isoformat())
+    return spark.read.parquet(folder) if folder else start
+
+
+def advance_dates(scored: DataFrame, dates: list[dt.date], start: DataFrame, state_root: str,
+                  rules: Rules = DEFAULT_RULES) -> None:
+    """One state step for each of ``dates`` in turn, each stored once as ``version=<date>``.
+
+    ``scored`` holds the scored listings of all dates; a date without any marks all as lost.
+    """
+    for date in sorted(dates):
+        todays = scored.filter(F.col("snapshot_date") == F.lit(date))
+        prior = prior_state(scored.sparkSession, state_root, date, start)
+        sinks.write_version(opp.advance_opportunities(prior, todays, date, rules), state_root, date.isoformat())
+
+
 def advance_opportunities(spark: SparkSession, base_dir: str, snapshot_date=None,
                           rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Admit, track, mark lost, refresh and prune, from the tracked state."""
@@ -127,9 +147,9 @@ def run_summary(spark: SparkSession, base_dir: str, snapshot_date=None,
         chain.clean.agg(F.count_distinct("microzone").alias("v")).select(F.lit("zones").alias("k"), "v")
         .unionByName(chain.trimmed.kept.agg(
             F.call_function("div", F.sum("price"), F.count(F.lit(1))).alias("v")).select(F.lit("avg").alias("k"), "v"))
-        .unionByName(state.agg(F.count(F.lit(1)).alias("v")).select(F.lit("opps").alias("k"), "v"))
-        .unionByName(state.agg(F.count_if(F.col("change") == rules.change_lost).alias("v"))
-                     .select(F.lit("lost").alias("k"), "v"))
+        .unionByName(state.agg(
+            F.count(F.lit(1)).alias("opps"), F.count_if(F.col("change") == rules.change_lost).alias("lost")
+        ).select(F.explode(F.create_map(F.lit("opps"), "opps", F.lit("lost"), "lost")).alias("k", "v")))
         .unionByName(counts.filter(F.col("rule").isin("excluded", "zero_price", "bad_surface"))
                      .select(F.col("rule").alias("k"), F.col("n_rows").alias("v")))
     )

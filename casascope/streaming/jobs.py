@@ -19,8 +19,8 @@ from casascope.operators import benchmarks as bm
 from casascope.operators import documents as docs_ops
 from casascope.operators import history
 from casascope.operators.cleaning import clean_listings
-from casascope.operators.opportunities import STATE_COLUMNS, advance_opportunities
-from casascope.plans.opportunity_jobs import advance_state
+from casascope.operators.opportunities import STATE_COLUMNS
+from casascope.plans.opportunity_jobs import advance_dates, advance_state, prior_state
 from casascope.plans.snapshot import SnapshotChain
 from casascope.rules import DEFAULT_RULES, Rules
 from casascope.session import materialize, workspace
@@ -182,11 +182,6 @@ def stream_staged_documents(spark: SparkSession, base_dir: str, rules: Rules = D
     return spark.read.parquet(f"{out}/listings").select(*STAGED_COLUMNS)
 
 
-def _prior_state(spark: SparkSession, state_root: str, date: dt.date, start: DataFrame) -> DataFrame:
-    folder = sinks.latest_version_before(spark, state_root, date.isoformat())
-    return spark.read.parquet(folder) if folder else start
-
-
 def _load_times(loads, date: dt.date) -> tuple[dt.datetime, dt.datetime]:
     """(earliest, latest) load time of ``date``."""
     times = [t for d, t in loads if d == date]
@@ -224,10 +219,7 @@ def commit_snapshots(spark: SparkSession, landing: Landing, loads, start: DataFr
     latest_clean = first_clean if first == latest else materialize(clean_listings(rows_of_loads(landed, latest), rules))
     scored = sinks.replace_table(bm.score(bm.trim_segments(latest_clean, rules), rules),
                                  workspace(spark, "scored"), partition_by=["snapshot_date"])
-    for date in dates:
-        todays = scored.filter(F.col("snapshot_date") == F.lit(date))
-        prior = _prior_state(spark, state_root, date, start)
-        sinks.write_version(advance_opportunities(prior, todays, date, rules), state_root, date.isoformat())
+    advance_dates(scored, dates, start, state_root, rules)
     return dates
 
 
@@ -270,5 +262,5 @@ def stream_snapshots(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_
     if close_last:
         return spark.read.parquet(f"{out}/state/version={last.isoformat()}").select(*STATE_COLUMNS)
     _, latest = _load_times(loads, last)
-    prior = _prior_state(spark, f"{out}/state", last, start)
+    prior = prior_state(spark, f"{out}/state", last, start)
     return advance_state(_chain(landing.rows([last]), last, latest, rules), prior, rules).select(*STATE_COLUMNS)
