@@ -23,19 +23,12 @@ def append_listing_history(spark: SparkSession, base_dir: str, rules: Rules = DE
     complete in ``output_dir`` is left untouched, so replays change nothing."""
     rows = _rows(spark, base_dir)
     out = output_dir or workspace(spark, "listing_history")
-    picked = _missing(spark, out, chosen_loads(rows, "earliest"))
+    picked = sinks.missing_dates(spark, out, chosen_loads(rows, "earliest"))
     if picked:
         sinks.append_dated(history.listing_history_rows(rows, rules, picked), out, dates=list(picked))
     return sinks.read_dated(spark, out, catalog.LISTING_HISTORY).select(*history.HISTORY_COLUMNS)
 
 
-def _missing(spark: SparkSession, out: str, picked: dict) -> dict:
-    """The dates of ``picked`` not yet complete in the history at ``out``:
-    only those are computed, so a daily run does not redo the whole history."""
-    have = sinks.present_dates(spark, out)
-    return {d: t for d, t in picked.items() if d not in have}
-
-
 def benchmark_history_rows(listing_rows: DataFrame, rules: Rules = DEFAULT_RULES, picked: dict | None = None) -> DataFrame:
     """Trimmed benchmarks of every date's earliest load, computed in one pass."""
     picked = chosen_loads(listing_rows, "earliest") if picked is None else picked
@@ -48,7 +41,7 @@ def append_benchmark_history(spark: SparkSession, base_dir: str, rules: Rules =
     """Dated benchmark history: each date's trimmed benchmarks from its first load."""
     rows = _rows(spark, base_dir)
     out = output_dir or workspace(spark, "benchmark_history")
-    picked = _missing(spark, out, chosen_loads(rows, "earliest"))
+    picked = sinks.missing_dates(spark, out, chosen_loads(rows, "earliest"))
     if picked:
         sinks.append_dated(benchmark_history_rows(rows, rules, picked), out, dates=list(picked))
     return sinks.read_dated(spark, out, catalog.BENCHMARK_HISTORY).select("snapshot_date", *bm.BENCHMARK_COLUMNS)

@@ -162,9 +162,19 @@ def clean_all_snapshots(listing_rows: DataFrame, rules: Rules = DEFAULT_RULES, w
 
 
 def discover_segments(spark: SparkSession, base_dir: str, snapshot_date=None,
-                      rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Segments of the snapshot never seen in an earlier snapshot."""
+                      rules: Rules = DEFAULT_RULES, output_dir: str | None = None) -> DataFrame:
+    """Segments of the snapshot never seen in an earlier snapshot.
+
+    The segments of each earlier date are kept below ``output_dir``; a later run with the same
+    folder cleans only the dates it lacks.
+    """
     rows = read_table(spark, base_dir, "listing_rows")
     chain = snapshot_chain(rows, snapshot_date, rules)
-    before = clean_all_snapshots(rows, rules, "latest", before=chain.snapshot_date)
-    return bm.discover_segments(chain.clean, before)
+    out = output_dir or workspace(spark, "known_segments")
+    before = {d: t for d, t in chosen_loads(rows, "latest").items() if d < chain.snapshot_date}
+    missing = sinks.missing_dates(spark, out, before)
+    if missing:
+        clean = cleaning.clean_listings(rows_of_loads(rows, missing), rules)
+        sinks.append_dated(clean.select(*bm.SEGMENT_KEY).distinct(), out, dates=list(missing))
+    known = sinks.read_dated(spark, out, "microzone string, band string, snapshot_date date")
+    return bm.discover_segments(chain.clean, known.where(F.col("snapshot_date") < F.lit(chain.snapshot_date)))

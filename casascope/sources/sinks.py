@@ -107,6 +107,13 @@ def present_dates(spark: SparkSession, root: str) -> set[dt.date]:
     return out
 
 
+def missing_dates(spark: SparkSession, root: str, picked: dict) -> dict:
+    """The dates of ``picked`` not yet complete in the history at ``root``: only
+    those are computed, so a daily run does not redo the whole history."""
+    have = present_dates(spark, root)
+    return {d: t for d, t in picked.items() if d not in have}
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Drop an empty ``_SUCCESS`` marker into ``folder``."""
     fs, jpath = _fs(spark, f"{folder.rstrip('/')}/_SUCCESS")

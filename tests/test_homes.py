@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from casascope.operators import homes
 from casascope.operators.components import connected_components
 from casascope.plans import listing_jobs, market_jobs
-from casascope.sources.tables import read_table, snapshot_rows
+from casascope.sources import sinks
+from casascope.sources.tables import chosen_loads, read_table, snapshot_rows
 
 SIGHTING = ("listing_id string, address string, microzone string, sqm int, floor string, bathrooms int, "
             "snapshot_date date, price bigint")
@@ -116,3 +117,13 @@ def test_listing_sheet_holds_the_trimmed_rows_as_loaded(spark, request, tmp_path
     assert {tuple(r[c] for c in names) for r in rows} <= set(map(tuple, raw.select(names).collect()))
     kept = listing_jobs.trimmed_listings(spark, base).select("listing_id", "microzone", "band", "sqm", "price")
     assert Counter((r.listing_id, r.microzone, r.band, r.sqm, r.price) for r in rows) == Counter(map(tuple, kept.collect()))
+
+
+def test_known_segments_are_kept_between_runs(spark, sf0001, tmp_path):
+    out = str(tmp_path / "known")
+    dates = sorted(chosen_loads(read_table(spark, sf0001, "listing_rows")))
+    for date in (dates[2], dates[1], dates[4]):
+        kept = listing_jobs.discover_segments(spark, sf0001, date, output_dir=out)
+        fresh = listing_jobs.discover_segments(spark, sf0001, date)
+        assert sorted(map(repr, kept.collect())) == sorted(map(repr, fresh.collect()))
+    assert sinks.present_dates(spark, out) == set(dates[:4])
