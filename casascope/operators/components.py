@@ -3,8 +3,8 @@
 Alternates two rewiring steps until nothing changes: each node first links its
 larger neighbours to the smallest node it knows, then its smaller ones. Every
 component ends as a star around its smallest node, after a number of rounds that
-grows with the logarithm of its size. Grouped minima combine before the shuffle; the
-links of one node meet in one task, as rows of two numbers.
+grows with the logarithm of its size. Edges always lead from the larger to the smaller node.
+Grouped minima combine before the shuffle, and the links of one node can be split over tasks.
 Each round is stored as a table, which cuts the lineage and survives lost executors.
 """
 
@@ -16,25 +16,24 @@ from pyspark.sql import functions as F
 from casascope.session import materialize
 
 
-def _to_smallest(links: DataFrame) -> DataFrame:
-    """Links (``node``, ``other``) rewired from each node's neighbours to its smallest one."""
-    smallest = links.groupBy("node").agg(F.min("other").alias("least"))
-    return links.join(smallest.withColumn("least", F.least("node", "least")), "node")
+def _smallest(edges: DataFrame) -> DataFrame:
+    """(``node``, ``least``): the smallest neighbour of every node that has a smaller one.
+
+    Dealt anew after the grouping, so that a join shuffles both of its sides by itself and
+    can split a node of very many links at run time.
+    """
+    return edges.groupBy("node").agg(F.min("other").alias("least")).hint("rebalance")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.union(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
-    return (
-        _to_smallest(both)
-        .where(F.col("other") > F.col("node"))
-        .select(F.col("other").alias("node"), F.col("least").alias("other"))
-        .distinct()
-    )
+    """Links each node's larger neighbours to the smallest node it knows, itself included."""
+    smallest = _smallest(edges).withColumnRenamed("node", "other")
+    return edges.join(smallest, "other", "left").select("node", F.coalesce("least", "other").alias("other")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """``edges`` lead from the larger to the smaller node."""
-    rewired = _to_smallest(edges)
+    """Links each node and its smaller neighbours to the smallest of these."""
+    rewired = edges.join(_smallest(edges), "node")
     return (
         rewired.select(F.col("other").alias("node"), F.col("least").alias("other"))
         .union(rewired.select("node", F.col("least").alias("other")))
