@@ -118,7 +118,8 @@ def near_duplicate_groups(
     grouped = distinct.join(
         components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"
     ).withColumn("component", F.coalesce("component", "fingerprint"))
-    names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # Dealt anew after the grouping, so that the join can split a component of very many fingerprints.
+    names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id")).hint("rebalance")
     return (
         signed.join(grouped.join(names, "component").select("fingerprint", "component_id"), "fingerprint")
         .select(
