@@ -19,13 +19,17 @@ from casascope.llm.sampling import sample_ids
 BUCKET_BITS = 18
 #: Letters kept of each word: insults are inflected, and their stems carry the meaning.
 STEMS = (4, 6)
+#: A stem that is repeated and makes up this share of all words says more than one that merely occurs.
+FREQUENT_SHARE = 0.006
 LETTERS_AT_ONCE = 1 << 20
 
 
 def stem_buckets(text: str | None) -> np.ndarray:
     """The distinct hash buckets of the first four and six letters of every word of the text.
 
-    Letters are lower-cased; ASCII characters other than letters and digits end a word.
+    Stems that are frequent in the text have a second bucket, so that a long text isn't judged by
+    words that any long text holds. Letters are lower-cased; ASCII characters other than letters
+    and digits end a word.
     """
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
     found = [np.empty(0, np.uint32)]
@@ -41,7 +45,10 @@ def stem_buckets(text: str | None) -> np.ndarray:
             mixed = (mixed ^ np.where(inside, x[starts + i], 0)) * np.uint32(0x01000193) + np.uint32(i)
             if i + 1 in STEMS:
                 found.append(mixed * np.uint32(2654435761) >> np.uint32(32 - BUCKET_BITS))
-    return np.unique(np.concatenate(found)).astype(np.int32)
+    buckets, times = np.unique(np.concatenate(found), return_counts=True)
+    frequent = buckets[times >= max(2, FREQUENT_SHARE * times.sum() / len(STEMS))]
+    again = (frequent + np.uint32(1)) * np.uint32(2654435761) >> np.uint32(32 - BUCKET_BITS)
+    return np.union1d(buckets, again).astype(np.int32)
 
 
 def fit_positive_unlabelled(
@@ -57,7 +64,7 @@ def fit_positive_unlabelled(
 
     ``prior`` is the share of toxic texts among the unlabelled. A bucket gets a weight if it is in
     ``least_share`` of the positive texts, and in five of them, for rarer ones can only be
-    memorised; and if, by the prior, most texts that have it are toxic. Logistic loss, full
+    memorised; and if, by the prior, over two thirds of the texts that have it are toxic. Logistic loss, full
     gradients, steps scaled by each weight's own gradient history.
     """
     size = 1 << BUCKET_BITS
@@ -68,7 +75,7 @@ def fit_positive_unlabelled(
     seen = np.bincount(np.concatenate(positive), minlength=size)
     seen_anywhere = np.bincount(np.concatenate(unlabelled), minlength=size)
     useful = (seen >= max(5, least_share * len(positive))) & (
-        prior * seen / len(positive) > 0.5 * seen_anywhere / len(unlabelled)
+        prior * seen / len(positive) > 2 / 3 * seen_anywhere / len(unlabelled)
     )
     rows = [np.append(r[useful[r]], size) for r in (*positive, *unlabelled)]
     flat, lengths = np.concatenate(rows), np.array([len(r) for r in rows])

@@ -33,7 +33,15 @@ def test_stems_do_not_depend_on_case_endings_or_place():
     assert set(stem_buckets("Blorgest")) & set(stem_buckets("a blorger!"))
     far = stem_buckets("word " * 250_000 + "blorgest")
     assert set(stem_buckets("blorgest")) <= set(far)
-    assert set(far) == set(stem_buckets("word blorgest"))
+    assert set(far) == set(stem_buckets("word word blorgest"))
+
+
+def test_frequent_stems_count_more_than_one_in_a_long_text():
+    """One insult in a long text leaves a trace of it; a text full of them leaves another besides."""
+    filler = " ".join(f"{i}word" for i in range(1000, 2000))
+    once, often = stem_buckets(f"{filler} blorgest"), stem_buckets(f"{filler} {'blorgest ' * 20}")
+    assert set(once) < set(often)
+    assert set(stem_buckets(f"{filler} {'blorgest ' * 2}")) == set(once)
 
 
 def test_negative_clean_risk_is_not_followed():
