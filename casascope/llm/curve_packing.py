@@ -13,7 +13,8 @@ import base64
 import os
 import zlib
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from casascope.llm.language_id import BUCKET_BITS, trigram_profile
 
@@ -31,6 +33,8 @@ BITS = 20
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+#: Texts that spell out a special token get its id.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 
 def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
@@ -74,11 +78,29 @@ def curve_key(text: Column, seed: int = 11) -> Column:
     return key(text)
 
 
-def load_tokenizer(folder: str) -> tiktoken.Encoding:
-    """The byte-level BPE vocabulary of 50,256 tokens below ``folder``."""
+def load_tokenizer(folder: str) -> Callable[[str], np.ndarray]:
+    """Function from a whole text to its ids in the byte-level BPE vocabulary below ``folder``.
+
+    tiktoken gives the same ids as the vocabulary's ``tokenizers`` file, and faster, but can't split
+    runs of about a million white-space characters. Texts with such runs are left to ``tokenizers``.
+    """
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding(
+        "byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS
+    )
+
+    @cache
+    def thorough() -> Tokenizer:
+        return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(thorough().encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 class Packer:
@@ -142,7 +164,7 @@ def pack_documents(
     names = [field.split()[0] for field in schema.split(", ")]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(tokenizer_dir)
+        encode = load_tokenizer(tokenizer_dir)
         packer = Packer(sequence_length, TaskContext.get().partitionId() << 33)
 
         def batch(pieces: list[tuple]) -> pa.RecordBatch:
@@ -155,7 +177,7 @@ def pack_documents(
         pieces: list[tuple] = []
         for rows in batches:
             for doc_id, text in zip(rows[0], rows[1]):
-                ids = np.append(tokenizer.encode_to_numpy(text.as_py() or "", disallowed_special=()), np.uint32(end_id))
+                ids = np.append(encode(text.as_py() or ""), np.uint32(end_id))
                 for piece in packer.add(doc_id.as_py(), ids):
                     pieces.append(piece if with_tokens else (*piece[:-1], None))
                     if len(pieces) >= 4096:

@@ -21,7 +21,6 @@ def test_hilbert_curve_visits_every_cell_in_unit_steps():
 def check(rows, texts):
     """``texts`` lists (id, text); every id must be packed exactly, in sequences with no hole."""
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     want = sorted([*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for _, t in texts)
     sequences, docs = defaultdict(list), defaultdict(list)
     for r in rows:
@@ -57,3 +56,10 @@ def test_odd_texts(spark):
     docs = spark.createDataFrame([(i, t, 0) for i, t in texts], "doc_id long, text string, key int")
     check(pack_documents(docs, os.environ["TOKENIZER_DIR"], with_tokens=True).collect(), texts)
     assert pack_documents(docs.limit(0), os.environ["TOKENIZER_DIR"]).count() == 0
+
+
+def test_special_tokens_and_very_long_runs_of_space(spark):
+    # Made-up texts: one spells out the special token, two hold a million spaces or line breaks.
+    texts = [(1, "end <|endoftext|> start"), (2, "a" + " " * 1_000_000 + "b <|endoftext|>"), (3, "\n" * 1_000_000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    check(pack_documents(docs, os.environ["TOKENIZER_DIR"], with_tokens=True).collect(), texts)
