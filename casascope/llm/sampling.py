@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 
 def sample_ids(rows: DataFrame, id_column: str, size: int, *groups: str) -> DataFrame:
-    """At most ``size`` ids of each group: the smallest id of each of ``size`` hash buckets.
+    """At most ``size`` ids of each group: one of each of ``size`` hash buckets.
 
-    The minima combine before the shuffle, so neither a sort nor a large group is needed. Rows
-    with a null id or group are left out.
+    A bucket gives the id that comes first by another hash, not the smallest: ids often follow
+    source or age, and the smallest ones all lie at the start of the table. The choices combine before the
+    shuffle, so neither a sort nor a large group is needed. Rows with a null id or group are left out.
     """
     named = rows.select(id_column, *groups).dropna()
     bucket = F.pmod(F.xxhash64(id_column), F.lit(size)).alias("bucket")
-    return named.groupBy(*groups, bucket).agg(F.min(id_column).alias(id_column)).drop("bucket")
+    first = F.min_by(id_column, F.xxhash64(F.lit("order"), id_column)).alias(id_column)
+    return named.groupBy(*groups, bucket).agg(first).drop("bucket")
