@@ -42,8 +42,10 @@ NOTICES = (
              "except in compliance with the license", "under the apache license version 2 0"),
     Template("gpl-2", "gnu general public license version 2", "gnu general public license version 2"),
     Template("gpl-3", "gnu general public license version 3", "gnu general public license version 3"),
-    Template("gpl-3", "under the terms of the gnu general public license as published by the free software "
-             "foundation either version 3 of the license", "gnu general public license as published by"),
+    *(Template(f"gpl-{version}", f"under the terms of the gnu general public license as published by the free software "
+               f"foundation {either}version {version} of the license", "gnu general public license as published by the "
+               f"free software foundation {either}version {version} of the license")
+      for version in (2, 3) for either in ("either ", "")),
     Template("lgpl", "gnu lesser general public license", "gnu lesser general public license"),
     Template("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
     Template("cc-by", "creative commons attribution 4 0 international license", "creative commons attribution 4 0"),
