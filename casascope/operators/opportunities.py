@@ -39,9 +39,10 @@ def price_move(new_price, old_price, rules: Rules = DEFAULT_RULES) -> Column:
     )
 
 
-def keep_interesting(limit: float) -> Column:
+def keep_interesting(limit: float, deviation: str | Column = "deviation") -> Column:
     """Prune rule: keep a null deviation or one at most ``limit``."""
-    return F.col("deviation").isNull() | (F.col("deviation") <= F.lit(limit))
+    deviation = F.col(deviation) if isinstance(deviation, str) else deviation
+    return deviation.isNull() | (deviation <= F.lit(limit))
 
 
 def admit_opportunities(scored: DataFrame, prior: DataFrame, snapshot_date: dt.date,

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from casascope.operators import audit
 from casascope.operators import opportunities as opp
+from casascope.operators.timeline import follow_opportunities, opportunity_events as events_of
 from casascope.plans.snapshot import SnapshotChain, chain_from_dir
 from casascope.rules import DEFAULT_RULES, Rules
 from casascope.session import workspace
@@ -88,14 +89,21 @@ def prior_state(spark: SparkSession, state_root: str, date: dt.date, start: Data
 
 def advance_dates(scored: DataFrame, dates: list[dt.date], start: DataFrame, state_root: str,
                   rules: Rules = DEFAULT_RULES) -> None:
-    """One state step for each of ``dates`` in turn, each stored once as ``version=<date>``.
+    """The state after each of ``dates``, each stored once as ``version=<date>``.
 
-    ``scored`` holds the scored listings of all dates; a date without any marks all as lost.
+    ``scored`` holds the scored listings of all dates; a date without any marks all as lost. All dates
+    after the same stored version are followed in one pass and written by one job.
     """
-    for date in sorted(dates):
-        todays = scored.filter(F.col("snapshot_date") == F.lit(date))
-        prior = prior_state(scored.sparkSession, state_root, date, start)
-        sinks.write_version(opp.advance_opportunities(prior, todays, date, rules), state_root, date.isoformat())
+    spark = scored.sparkSession
+    stored = sinks.complete_versions(spark, state_root)
+    todo = [date for date in sorted(dates) if date.isoformat() not in stored]
+    while todo:
+        later = min((v for v in stored if v > todo[0].isoformat()), default=None)
+        run = [date for date in todo if later is None or date.isoformat() < later]
+        todo = todo[len(run):]
+        steps = follow_opportunities(prior_state(spark, state_root, run[0], start), scored, run, rules)
+        kept = steps.where("is_kept").select("version", *opp.STATE_COLUMNS)
+        sinks.write_versions(kept, state_root, [date.isoformat() for date in run])
 
 
 def advance_opportunities(spark: SparkSession, base_dir: str, snapshot_date=None,

@@ -39,13 +39,39 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
 
 
+def next_version(spark: SparkSession, path: str) -> str:
+    """The folder that the next version of the replaced table at ``path`` is to be written to."""
+    taken = [int(name.removeprefix("version=")) for name in list_dirs(spark, path) if name.startswith("version=")]
+    return f"{path.rstrip('/')}/version={max(taken, default=0) + 1:08d}"
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete version of the replaced table at ``path``."""
+    complete = complete_versions(spark, path)
+    if not complete:
+        raise FileNotFoundError(f"no complete version under {path}")
+    return f"{path.rstrip('/')}/version={max(complete)}"
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite the Parquet table at ``path`` and return it read back."""
-    writer = df.write.mode("overwrite")
+    """Replace the rows of the Parquet table at ``path`` with ``df`` and return it read back.
+
+    The rows go to a new version folder, which counts once Spark has marked it complete. Until then,
+    and for good if the write fails, ``read_replaced`` gives the old rows, and ``df`` may itself read
+    them. Nothing is deleted: readers may still be busy with older versions, so clearing them is
+    left to the store's retention policy. Two writers at once never mix; one of them fails.
+    """
+    folder = next_version(df.sparkSession, path)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
+    else:
+        df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def read_replaced(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table written by ``replace_table``."""
+    return spark.read.parquet(current_version(spark, path))
 
 
 #: Quotes are doubled inside quoted values, and null is told from empty text.
@@ -139,6 +165,7 @@ def append_dated(df: DataFrame, root: str, dates=None) -> list:
         return []
     (
         df.filter(F.col("snapshot_date").isin(todo))
+        .hint("rebalance", "snapshot_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")
@@ -178,8 +205,32 @@ def write_version(df: DataFrame, root: str, version: str) -> str:
     return folder
 
 
+def write_versions(df: DataFrame, root: str, versions: list[str]) -> None:
+    """Write the rows of several state versions, told apart by the column ``version``, in one job.
+
+    As with ``append_dated``, files land at job commit and each folder then gets its marker, so a failed
+    run leaves no version that counts. A version without rows is an empty table.
+    """
+    spark = df.sparkSession
+    (
+        df.hint("rebalance", "version").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(root)
+    )
+    for version in versions:
+        folder = f"{root.rstrip('/')}/version={version}"
+        if path_exists(spark, folder):
+            mark_complete(spark, folder)
+        else:
+            spark.createDataFrame([], df.drop("version").schema).write.parquet(folder)
+
+
+def complete_versions(spark: SparkSession, root: str) -> set[str]:
+    """Names of the complete versions below ``root``."""
+    names = [n for n in list_dirs(spark, root) if n.startswith("version=")]
+    return {n.split("=", 1)[1] for n in names if is_complete(spark, f"{root.rstrip('/')}/{n}")}
+
+
 def latest_version_before(spark: SparkSession, root: str, version: str) -> str | None:
     """Newest complete version folder strictly before ``version``."""
-    names = [n for n in list_dirs(spark, root) if n.startswith("version=")]
-    ok = [n for n in names if n.split("=", 1)[1] < version and is_complete(spark, f"{root}/{n}")]
-    return f"{root.rstrip('/')}/{max(ok)}" if ok else None
+    earlier = [v for v in complete_versions(spark, root) if v < version]
+    return f"{root.rstrip('/')}/version={max(earlier)}" if earlier else None

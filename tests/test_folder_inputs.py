@@ -35,7 +35,7 @@ def test_seed_file_gives_the_same_rows_with_any_separator(spark, tmp_path, separ
     assert [r.record_no for r in rows] == [1, 3, 5, 6]
     assert [[r[c] for c in SEED_FIELDS] for r in rows] == SEEDS + SEEDS[:1]
     assert [r.microzone for r in rows] == ["Z101", "Z20", "Z3 7", "Z101"]
-    assert sorted((r.record_no, r.reason) for r in spark.read.parquet(out).collect()) == [(2, "empty"), (4, "field_count")]
+    assert sorted((r.record_no, r.reason) for r in sinks.read_replaced(spark, out).collect()) == [(2, "empty"), (4, "field_count")]
 
 
 def test_stray_quotes_and_a_missing_last_line_break(spark, tmp_path):
@@ -80,7 +80,7 @@ def test_rebuild_equals_one_load_after_another(spark, tree, tmp_path, sf0001):
     assert sorted(map(repr, state.collect())) == sorted(map(repr, prior.collect()))
     new = {r.listing_id: (r.microzone, r.price, r.change) for r in state.collect() if r.first_seen >= dt.date(2024, 1, 8)}
     assert new["1"] == ("Z 1+à", 50000, "LOST OPP!") and "4" in new
-    rejected = {(r.doc_id, r.reason) for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    rejected = {(r.doc_id, r.reason) for r in sinks.read_replaced(spark, f"{out}/quarantine").collect()}
     assert rejected == {("2024-01-08/Z2/x.json", "invalid_json"), ("2024-01-22/Z2/y.json", "no_listing")}
     for history, rows in (("listing_history", 6), ("benchmark_history", 2)):
         assert sinks.read_dated(spark, f"{out}/{history}").count() == rows
@@ -92,6 +92,6 @@ def test_files_without_a_date_folder_need_a_date(spark, tree, tmp_path, sf0001):
     start = spark.read.parquet(f"{sf0001}/tracked_opportunities.parquet").limit(0)
     one_crawl, out = f"{tree}/2024-01-15", str(tmp_path / "out")
     assert load_jobs.rebuild_from_folder(spark, one_crawl, start, output_dir=out).count() == 0
-    assert {r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()} == {"no_date"}
+    assert {r.reason for r in sinks.read_replaced(spark, f"{out}/quarantine").collect()} == {"no_date"}
     state = load_jobs.rebuild_from_folder(spark, one_crawl, start, snapshot_date="2024-02-01")
     assert {r.snapshot_date for r in state.collect()} == {dt.date(2024, 2, 1)}

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casascope.plans import crawl_jobs, document_jobs, listing_jobs, load_jobs
+from casascope.sources import sinks
 from casascope.sources.tables import read_table
 
 
@@ -166,10 +167,10 @@ def test_load_snapshot_accounts_for_every_document_and_replays(spark, sf0001, tm
     docs = read_table(spark, sf0001, "advert_docs")
     latest = docs.agg(F.max("snapshot_date")).first()[0]
     todays = {r["doc_id"] for r in docs.filter(F.col("snapshot_date") == latest).select("doc_id").collect()}
-    listed = {r["doc_id"] for r in spark.read.parquet(f"{out}/listings").collect()}
-    quarantined = {r["doc_id"] for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    listed = {r["doc_id"] for r in sinks.read_replaced(spark, f"{out}/listings").collect()}
+    quarantined = {r["doc_id"] for r in sinks.read_replaced(spark, f"{out}/quarantine").collect()}
     assert listed | quarantined == todays and not listed & quarantined
-    audit = {r["rule"]: r["n_rows"] for r in spark.read.parquet(f"{out}/cleaning_audit").collect()}
+    audit = {r["rule"]: r["n_rows"] for r in sinks.read_replaced(spark, f"{out}/cleaning_audit").collect()}
     assert sum(audit.values()) == len(listed)
     again = Counter(tuple(r) for r in load_jobs.load_snapshot(spark, sf0001, output_dir=out).collect())
     assert again == first
@@ -179,8 +180,8 @@ def test_load_snapshot_accounts_for_every_document_and_replays(spark, sf0001, tm
 def test_crawl_and_load_stages_one_document_per_advert(spark, sf0001, tmp_path):
     out = str(tmp_path / "crawl")
     state = load_jobs.crawl_and_load(spark, sf0001, output_dir=out)
-    adverts = spark.read.parquet(f"{out}/crawl/adverts")
-    misses = spark.read.parquet(f"{out}/crawl/misses")
+    adverts = sinks.read_replaced(spark, f"{out}/crawl/adverts")
+    misses = sinks.read_replaced(spark, f"{out}/crawl/misses")
     links = crawl_jobs.tag_provenance(spark, sf0001)
     missed = links.join(misses.filter("kind = 'advert'"), links["href"] == misses["url"], "left_semi")
     assert adverts.count() + missed.count() == links.count()
@@ -188,7 +189,7 @@ def test_crawl_and_load_stages_one_document_per_advert(spark, sf0001, tmp_path):
     served = archive.filter("http_status = 200 AND html IS NOT NULL").select("url")
     lacking = {r["url"] for r in seeds.join(served, "url", "left_anti").select("url").collect()}
     assert lacking == {r["url"] for r in misses.filter("kind = 'seed'").collect()}
-    documents = spark.read.parquet(f"{out}/documents")
+    documents = sinks.read_replaced(spark, f"{out}/documents")
     ids = {r["doc_id"] for r in documents.collect()}
     assert len(ids) == documents.count() == adverts.count()
     # The state is that of the same documents loaded on their own, and a second crawl gives the same ids.
@@ -196,4 +197,4 @@ def test_crawl_and_load_stages_one_document_per_advert(spark, sf0001, tmp_path):
     alone = load_jobs.load_documents(documents, dt.date(2024, 3, 25), prior, str(tmp_path / "alone"))
     assert Counter(map(tuple, state.collect())) == Counter(map(tuple, alone.collect()))
     load_jobs.crawl_and_load(spark, sf0001, output_dir=str(tmp_path / "again"))
-    assert {r["doc_id"] for r in spark.read.parquet(str(tmp_path / "again" / "documents")).collect()} == ids
+    assert {r["doc_id"] for r in sinks.read_replaced(spark, str(tmp_path / "again" / "documents")).collect()} == ids

@@ -3,7 +3,10 @@
 import json
 from collections import Counter
 
-from casascope.sources import catalog, staging
+import pytest
+from pyspark.sql import functions as F
+
+from casascope.sources import catalog, sinks, staging
 
 
 def test_staged_documents_round_trip(spark, tmp_path):
@@ -24,6 +27,32 @@ def test_staged_documents_round_trip(spark, tmp_path):
     assert staging.read_staged_documents(spark, path).count() == 1
 
 
+def test_a_failed_replacement_leaves_the_old_rows(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = spark.range(0, 100, numPartitions=4)
+    sinks.replace_table(rows, path)
+    with pytest.raises(Exception, match="stop"):
+        late = F.when(F.col("id") == 99, F.raise_error(F.lit("stop")).cast("long")).otherwise(F.col("id"))
+        sinks.replace_table(rows.select(late.alias("id")), path)
+    assert sinks.read_replaced(spark, path).count() == 100
+    # The new rows may come from the old ones.
+    fewer = sinks.replace_table(sinks.read_replaced(spark, path).where("id < 10"), path)
+    assert fewer.count() == sinks.read_replaced(spark, path).count() == 10
+    with pytest.raises(FileNotFoundError):
+        sinks.read_replaced(spark, str(tmp_path / "none"))
+
+
+def test_partitioned_writes_leave_few_files(spark, tmp_path):
+    rows = spark.range(0, 10_000, numPartitions=40).select(
+        "id", F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 5).cast("int")).alias("snapshot_date"))
+    sinks.append_dated(rows, str(tmp_path / "history"))
+    sinks.replace_table(rows, str(tmp_path / "table"), ["snapshot_date"])
+    staging.write_staged_documents(rows.selectExpr("cast(id % 5 as string) microzone", "'{}' body"), str(tmp_path / "staged"))
+    for name in ("history", "table", "staged"):
+        files = [f.parent for f in (tmp_path / name).rglob("part-*")]
+        assert len(files) == len(set(files)) == 5, name
+
+
 def test_document_tree_one_file_per_document(spark, tmp_path):
     root = tmp_path / "tree"
     (root / "Z1").mkdir(parents=True)
@@ -51,8 +80,6 @@ def test_init_tables_creates_missing_and_keeps_existing(spark, tmp_path):
 
 
 def test_json_records_from_arrays_and_lines(spark, tmp_path):
-    from casascope.sources import sinks
-
     schema = "id string, title string, view_count bigint, like_count bigint"
     # Made-up records: an array file with a missing field, an emoji title and a null count.
     (tmp_path / "arrays").mkdir()
