@@ -8,6 +8,10 @@ functions read it inside the JVM, page by page, in the scan stage.
 
 from __future__ import annotations
 
+import json
+from html import unescape
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,28 +84,35 @@ def item_hrefs(items: Column) -> Column:
     return F.filter(values, lambda h: h.isNotNull())
 
 
-#: Named character references that Italian adverts use; ``amp`` last, as it can be part of another.
-ENTITIES = {
-    "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\u00a0", "euro": "€", "deg": "°", "sup2": "²",
-    "agrave": "à", "egrave": "è", "eacute": "é", "igrave": "ì", "ograve": "ò", "ugrave": "ù", "Egrave": "È",
-    "amp": "&",
-}
+#: Character references by name, some of them valid without a semicolon, and numbers that pages use as in Windows-1252.
+REFERENCES = dict(html5) | {f"#{n};": unescape(f"&#{n};") for n in [0, *range(0x80, 0xA0)]}
+
+_BARE = "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True))
+REFERENCE = rf"&(?:#[0-9]{{1,7}};?|#[xX][0-9a-fA-F]{{1,6}};?|[A-Za-z][A-Za-z0-9]*;|{_BARE})"
+
+
+def _decode_reference(reference: Column) -> Column:
+    """The text that one match of ``REFERENCE`` stands for; itself if the name is unknown."""
+    digits = F.regexp_extract(reference, "^&#[xX]?([0-9a-fA-F]+)", 1)
+    code = F.when(reference.rlike("^&#[xX]"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("bigint")
+    valid = ~code.between(0xD800, 0xDFFF) & (code <= 0x10FFFF)
+    character = F.decode(F.unhex(F.lpad(F.hex(F.when(valid, code).otherwise(0xFFFD)), 8, "0")), "UTF-32")
+    known = F.from_json(F.lit(json.dumps(REFERENCES)), "map<string,string>")
+    name = F.when(digits != "", F.concat(F.lit("#"), code, F.lit(";"))).otherwise(F.substring(reference, 2, 40))
+    return F.coalesce(F.try_element_at(known, name), F.when(digits != "", character), reference)
+
+
+def decode_references(text: Column) -> Column:
+    """``text`` with its character references decoded once, from left to right."""
+    between = F.split(text, REFERENCE)
+    found = F.transform(F.regexp_extract_all(text, F.lit(REFERENCE), F.lit(0)), _decode_reference)
+    pieces = F.zip_with(between, found, lambda before, character: F.concat(before, F.coalesce(character, F.lit(""))))
+    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
 
 
 def element_text(inner: Column) -> Column:
     """Text of an element: its tags removed, character references decoded, stripped."""
-    text = F.regexp_replace(inner, r"(?s)<!--.*?-->|<[^>]*>", "")
-    numbers = F.array_distinct(F.regexp_extract_all(text, F.lit(r"&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"), F.lit(0)))
-
-    def decode(done: Column, reference: Column) -> Column:
-        digits = F.regexp_extract(reference, "[0-9a-fA-F]+", 0)
-        code = F.when(reference.rlike("^&#[xX]"), digits).otherwise(F.hex(digits.cast("bigint")))
-        return F.replace(done, reference, F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32"))
-
-    text = F.aggregate(numbers, text, decode)
-    for name, character in ENTITIES.items():
-        text = F.replace(text, F.lit(f"&{name};"), F.lit(character))
-    return strip(text)
+    return strip(decode_references(F.regexp_replace(inner, r"(?s)<!--.*?-->|<[^>]*>", "")))
 
 
 def script_by_id(html: Column, element_id: str) -> Column:

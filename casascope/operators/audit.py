@@ -9,7 +9,7 @@ multiset difference planned as an aggregate on all columns).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casascope.operators.cleaning import (
@@ -31,19 +31,32 @@ def _stage_count(df: DataFrame, stage: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(stage).alias("stage"), "n")
 
 
-def cleaning_audit(load: DataFrame, trimmed, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per rule with the rows it removed from one load; ``kept`` last."""
-    reason = reject_reason(rules)
-    filters = load.select(reason.alias("r")).groupBy("r").agg(F.count(F.lit(1)).alias("n")).select(
-        F.coalesce(F.col("r"), F.lit("filtered")).alias("stage"), "n"
-    )
-    # Cross-zone de-duplication keeps exactly one row per (date, id), so its
-    # row count is the number of distinct keys: a shuffle of two narrow
-    # columns instead of whole rows.
-    keys = filter_listings(load, rules).select("snapshot_date", "listing_id").distinct()
+def filter_counts(rules: Rules = DEFAULT_RULES) -> list[Column]:
+    """Aggregates that count the rows each filter removes, and those ``filtered`` rows that pass all."""
+    reason = F.coalesce(reject_reason(rules), F.lit("filtered"))
+    return [F.count_if(reason == stage).alias(stage) for stage in (*RULES_IN_ORDER[:3], "filtered")]
+
+
+def cleaning_audit(load: DataFrame, trimmed, rules: Rules = DEFAULT_RULES,
+                   counted: dict[str, int] | None = None) -> DataFrame:
+    """One row per rule with the rows it removed from one load; ``kept`` last.
+
+    ``counted`` holds the values of ``filter_counts`` and the number of distinct adverts, ``by_id``, if they were
+    observed while the load was stored and cleaned; the load is then not read again.
+    """
+    if counted is None:
+        filters = load.agg(*filter_counts(rules))
+        pairs = ", ".join(f"'{stage}', {stage}" for stage in filters.columns)
+        filters = filters.selectExpr(f"stack({len(filters.columns)}, {pairs}) AS (stage, n)")
+        # Cross-zone de-duplication keeps exactly one row per (date, id), so its
+        # row count is the number of distinct keys: a shuffle of two narrow
+        # columns instead of whole rows.
+        keys = filter_listings(load, rules).select("snapshot_date", "listing_id").distinct()
+        first = filters.unionByName(_stage_count(keys, "by_id"))
+    else:
+        first = load.sparkSession.createDataFrame(list(counted.items()), "stage string, n bigint")
     stages = (
-        filters.unionByName(_stage_count(keys, "by_id"))
-        .unionByName(_stage_count(trimmed.clean, "clean"))
+        first.unionByName(_stage_count(trimmed.clean, "clean"))
         .unionByName(_stage_count(trimmed.flagged_1.filter(~F.col("_trim")), "kept_1"))
         .unionByName(_stage_count(trimmed.kept, "kept_2"))
     )

@@ -68,10 +68,12 @@ def _orderable(dtype: T.DataType) -> bool:
     return True
 
 
-def pick_one(df: DataFrame, keys: list[str], order: list[str], largest: bool = False) -> DataFrame:
+def pick_one(df: DataFrame, keys: list[str], order: list[str], largest: bool = False,
+             count: str | None = None) -> DataFrame:
     """One row per ``keys``: the smallest (or largest) by ``order``, then by
     the remaining columns. Ties left after ``order`` are exact repeats or
-    interchangeable rows.
+    interchangeable rows. ``count`` names a further column for the number of rows
+    that each stands for.
 
     A lexicographic min/max over one struct keeps the choice deterministic, so
     a recomputed partition picks the same row; columns that cannot be ordered
@@ -87,25 +89,26 @@ def pick_one(df: DataFrame, keys: list[str], order: list[str], largest: bool = F
         chosen = F.max_by(value, key) if largest else F.min_by(value, key)
     else:
         chosen = F.max(key) if largest else F.min(key)
-    return df.groupBy(*keys).agg(chosen.alias("_row")).select(
-        *[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in ordered + carried]
-    ).select(*df.columns)
+    counts = [F.count("*").alias(count)] if count else []
+    return df.groupBy(*keys).agg(chosen.alias("_row"), *counts).select(
+        *keys, *[F.col(f"_row.{c}").alias(c) for c in ordered + carried], *([count] if count else [])
+    ).select(*df.columns, *([count] if count else []))
 
 
-def dedupe_across_zones(listings: DataFrame) -> DataFrame:
+def dedupe_across_zones(listings: DataFrame, ties: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``listing_id`` (per snapshot date): smallest micro-zone in
-    text order, then smallest price, then smallest url."""
-    return pick_one(listings, ["snapshot_date", "listing_id"], ["microzone", "price", "url"])
+    text order, then smallest price, then smallest url, then smallest ``ties``."""
+    return pick_one(listings, ["snapshot_date", "listing_id"], ["microzone", "price", "url", *ties])
 
 
-def dedupe_reposts(listings: DataFrame) -> DataFrame:
+def dedupe_reposts(listings: DataFrame, count: str | None = None) -> DataFrame:
     """One row per fingerprint: latest ``snapshot_date``, then greatest
     ``listing_id`` in text order. Nulls in the fingerprint compare equal.
 
     Over several snapshots each date is de-duplicated on its own, so the date
     joins the grouping key and the greatest id decides.
     """
-    return pick_one(listings, FINGERPRINT + ["snapshot_date"], ["listing_id"], largest=True)
+    return pick_one(listings, FINGERPRINT + ["snapshot_date"], ["listing_id"], largest=True, count=count)
 
 
 def dedupe_across_zones_compat(listings: DataFrame) -> DataFrame:
@@ -169,14 +172,17 @@ def band_listings(df: DataFrame, rules: Rules = DEFAULT_RULES, extra: tuple[str,
 
 
 def clean_listings(snapshot: DataFrame, rules: Rules = DEFAULT_RULES, compat: bool = False,
-                   extra: tuple[str, ...] = ()) -> DataFrame:
+                   extra: tuple[str, ...] = (), ties: tuple[str, ...] = (), count: str | None = None) -> DataFrame:
     """Filter, de-duplicate across zones, remove re-posts, then band.
 
     ``snapshot`` holds the rows of one load. ``compat`` reproduces the legacy
     de-duplication, which keeps repeats and drops whole groups. ``extra`` names
-    further columns to carry from the kept rows, without ``compat`` only.
+    further columns to carry from the kept rows, ``ties`` those that also decide between
+    otherwise equal rows of an advert, and ``count`` one for the number of adverts that
+    each row stands for, all without ``compat`` only.
     """
     if compat:
         return band_listings(dedupe_reposts_compat(dedupe_across_zones_compat(filter_listings(snapshot, rules))), rules)
-    kept = dedupe_reposts(dedupe_across_zones(filter_listings(snapshot, rules, extra)))
-    return band_listings(kept, rules, extra)
+    carried = (*extra, *ties)
+    kept = dedupe_reposts(dedupe_across_zones(filter_listings(snapshot, rules, carried), ties), count)
+    return band_listings(kept, rules, (*carried, count) if count else carried)

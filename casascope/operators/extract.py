@@ -63,14 +63,16 @@ def latest_per_url(rows: DataFrame) -> DataFrame:
 
 def resolve_pages(frontier: DataFrame, pages: DataFrame) -> DataFrame:
     """Each frontier URL (repeats kept) with the id and body of its latest
-    successful fetch, and ``found``. Only archive rows of frontier URLs are
-    read past the scan."""
+    successful fetch, and ``found``.
+
+    The fetch is chosen on ids and times alone; only the bodies of the chosen pages are read after that.
+    """
     wanted = frontier.select("url").distinct()
     served = latest_per_url(
-        pages.filter(successful(pages)).join(wanted, "url", "left_semi")
-        .select("url", "fetched_at", "page_id", "html")
-    ).select("url", "page_id", "html")
-    return frontier.join(served, "url", "left").select(
+        pages.filter(successful(pages)).join(wanted, "url", "left_semi").select("url", "fetched_at", "page_id")
+    ).select("url", "page_id")
+    bodies = pages.select("page_id", "url", "html").join(served, ["page_id", "url"])
+    return frontier.join(bodies, "url", "left").select(
         "url", "page_id", "html", F.col("page_id").isNotNull().alias("found")
     )
 

@@ -8,6 +8,8 @@ single join on (date, listing_id) rather than in a loop over dates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,3 +126,20 @@ def zone_price_trend(benchmark_history: DataFrame) -> DataFrame:
         "pct_change",
         F.when(F.col("previous") != 0, (F.col("avg_price_sqm") - F.col("previous")) / F.col("previous")),
     )
+
+
+def compare_benchmarks(published: DataFrame, restated: DataFrame) -> DataFrame:
+    """Averages and counts of every segment in two versions of the benchmark history, side by side.
+
+    Where a version lacks the segment, its averages are null and its count is zero.
+    """
+    values = ["avg_price", "avg_price_sqm", "n_listings"]
+    key = ["snapshot_date", "microzone", "band"]
+    versions = {"published": published, "restated": restated}
+    rows = reduce(DataFrame.unionByName, (
+        df.select(*key, *values, F.lit(name).alias("version")) for name, df in versions.items()))
+    both = rows.groupBy(*key).agg(*(
+        F.max(F.when(F.col("version") == name, F.col(value))).alias(f"{name}_{value}")
+        for value in values for name in versions
+    ))
+    return both.fillna(0, [f"{name}_n_listings" for name in versions])

@@ -78,6 +78,13 @@ def tag_provenance(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RU
     return X.tag_provenance(seeds, X.follow_pagination(_results(seeds, _pages(spark, base_dir)), rules))
 
 
+def found_adverts(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
+    """All advert links with their provenance, and the adverts of those whose page is in the archive."""
+    seeds, pages = _seeds(spark, base_dir, rules), _pages(spark, base_dir)
+    result = _results(seeds, pages)
+    return X.tag_provenance(seeds, X.follow_pagination(result, rules)), X.link_pages(seeds, pages, result, rules)
+
+
 def links_per_seed(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     seeds = _seeds(spark, base_dir, rules)
     return X.links_per_seed(seeds, _results(seeds, _pages(spark, base_dir)), rules)

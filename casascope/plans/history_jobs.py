@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casascope.functions.scoring import band_of
 from casascope.operators import benchmarks as bm
-from casascope.operators import cleaning, history
+from casascope.operators import cleaning, documents, history
 from casascope.rules import DEFAULT_RULES, Rules
 from casascope.session import materialize, workspace
 from casascope.sources import catalog, sinks
@@ -47,6 +48,52 @@ def append_benchmark_history(spark: SparkSession, base_dir: str, rules: Rules =
     return sinks.read_dated(spark, out, catalog.BENCHMARK_HISTORY).select("snapshot_date", *bm.BENCHMARK_COLUMNS)
 
 
+def restate_history(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES,
+                    output_dir: str | None = None) -> DataFrame:
+    """Bring documents that arrived late into the published histories; returns each benchmark before and after.
+
+    A document is late if it was staged on a UTC day after its snapshot date. ``listing_history/`` and
+    ``benchmark_history/`` below ``output_dir`` first get every date that they lack, from the documents that
+    were in time. Dates with late documents are then restated from all their documents, unless that was
+    done before with the same ones; other dates stay as they are. Documents that can't be loaded go to
+    ``quarantine/``. The returned rows compare both versions of every segment of the restated dates.
+    """
+    out = output_dir or workspace(spark, "restated")
+    docs = read_table(spark, base_dir, "advert_docs")
+    checked = materialize(documents.check_documents(docs, None, rules, extra=("staged_at",)))
+    sinks.replace_table(documents.rejected(checked), f"{out}/quarantine")
+    day = F.to_date(F.to_utc_timestamp("staged_at", F.current_timezone()))
+    listings = documents.loadable(checked, ("staged_at",)).withColumn("is_late", day > F.col("snapshot_date"))
+    newest = listings.groupBy("snapshot_date").agg(F.max("staged_at").alias("loaded_at"), F.max("is_late").alias("is_late"))
+    dates = {r.snapshot_date: r for r in newest.collect()}
+    late = sorted(d for d, r in dates.items() if r.is_late)
+    rows_path, benchmarks_path = f"{out}/listing_history", f"{out}/benchmark_history"
+
+    def benchmarks(rows: DataFrame, wanted: list) -> DataFrame:
+        clean = cleaning.clean_listings(rows.where(F.col("snapshot_date").isin(wanted)), rules, ties=("doc_id",))
+        trimmed = bm.trim_segments(materialize(clean), rules)
+        return materialize(trimmed.benchmarks.select("snapshot_date", *bm.BENCHMARK_COLUMNS))
+
+    def history_rows(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("band", band_of("sqm", rules)).select(*history.HISTORY_COLUMNS)
+
+    in_time = listings.where("NOT is_late").withColumn("loaded_at", F.col("snapshot_date").cast("timestamp"))
+    missing = set(dates) - (sinks.present_dates(spark, rows_path) & sinks.present_dates(spark, benchmarks_path))
+    published = benchmarks(in_time, sorted(missing | set(late)))
+    sinks.append_dated(history_rows(in_time), rows_path, dates=list(dates))
+    sinks.append_dated(published, benchmarks_path, dates=list(dates))
+
+    restated = benchmarks(listings, late)
+    complete = listings.join(F.broadcast(newest.select("snapshot_date", "loaded_at")), "snapshot_date")
+    done = chosen_loads(sinks.read_dated(spark, rows_path, catalog.LISTING_HISTORY))
+    todo = [d for d in late if done.get(d) != dates[d].loaded_at]
+    if todo:
+        # The listings come last: their load time tells that the date is done.
+        sinks.replace_dated(restated, benchmarks_path, todo)
+        sinks.replace_dated(history_rows(complete), rows_path, todo)
+    return history.compare_benchmarks(published.where(F.col("snapshot_date").isin(late)), restated)
+
+
 def zone_price_trend(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES,
                      output_dir: str | None = None) -> DataFrame:
     """Week-over-week change of each segment's average price per m²."""

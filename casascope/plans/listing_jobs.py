@@ -165,16 +165,18 @@ def discover_segments(spark: SparkSession, base_dir: str, snapshot_date=None,
                       rules: Rules = DEFAULT_RULES, output_dir: str | None = None) -> DataFrame:
     """Segments of the snapshot never seen in an earlier snapshot.
 
-    The segments of each earlier date are kept below ``output_dir``; a later run with the same
-    folder cleans only the dates it lacks.
+    The segments of each earlier date are kept below ``output_dir`` with the load that they come from.
+    A later run with the same folder cleans only the dates that it lacks or that were loaded again since.
     """
     rows = read_table(spark, base_dir, "listing_rows")
     chain = snapshot_chain(rows, snapshot_date, rules)
     out = output_dir or workspace(spark, "known_segments")
     before = {d: t for d, t in chosen_loads(rows, "latest").items() if d < chain.snapshot_date}
-    missing = sinks.missing_dates(spark, out, before)
-    if missing:
-        clean = cleaning.clean_listings(rows_of_loads(rows, missing), rules)
-        sinks.append_dated(clean.select(*bm.SEGMENT_KEY).distinct(), out, dates=list(missing))
-    known = sinks.read_dated(spark, out, "microzone string, band string, snapshot_date date")
+    schema = "microzone string, band string, loaded_at timestamp, snapshot_date date"
+    stored = chosen_loads(sinks.read_dated(spark, out, schema))
+    stale = {d: t for d, t in before.items() if stored.get(d) != t}
+    if stale:
+        clean = cleaning.clean_listings(rows_of_loads(rows, stale), rules, extra=("loaded_at",))
+        sinks.replace_dated(clean.select(*bm.SEGMENT_KEY, "loaded_at").distinct(), out, list(stale))
+    known = sinks.read_dated(spark, out, schema)
     return bm.discover_segments(chain.clean, known.where(F.col("snapshot_date") < F.lit(chain.snapshot_date)))

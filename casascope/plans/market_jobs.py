@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casascope.operators import benchmarks as bm
-from casascope.operators import cleaning, history, homes, market
+from casascope.operators import cleaning, comparables, history, homes, market
 from casascope.plans.listing_jobs import clean_all_snapshots
 from casascope.plans.snapshot import chain_from_dir, snapshot_chain
 from casascope.rules import DEFAULT_RULES, Rules
@@ -54,11 +55,40 @@ def backtest_opportunities(spark: SparkSession, base_dir: str, rules: Rules = DE
     return market.backtest_opportunities(_all_scored(rows, picked, rules), daily, list(picked), rules.prune_limit)
 
 
+def _sightings(rows: DataFrame, picked: dict, rules: Rules) -> DataFrame:
+    """The plausible listings of every snapshot's latest load."""
+    return cleaning.filter_listings(rows_of_loads(rows, picked), rules)
+
+
 def link_reposted_homes(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Which adverts of all snapshots offer the same home, since when and at what first price."""
     rows = read_table(spark, base_dir, "listing_rows")
-    latest = rows_of_loads(rows, chosen_loads(rows, "latest"))
-    return homes.link_reposted_homes(cleaning.filter_listings(latest, rules))
+    return homes.link_reposted_homes(_sightings(rows, chosen_loads(rows, "latest"), rules))
+
+
+def same_home_price_index(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Index of asking prices per micro-zone and for the city that follows the same homes."""
+    rows = read_table(spark, base_dir, "listing_rows")
+    picked = chosen_loads(rows, "latest")
+    sightings = _sightings(rows, picked, rules)
+    return homes.same_home_price_index(sightings, homes.link_reposted_homes(sightings), list(picked))
+
+
+def selling_time_curves(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per segment, the share of homes still on offer after so many weeks."""
+    rows = read_table(spark, base_dir, "listing_rows")
+    picked = chosen_loads(rows, "latest")
+    sightings = _sightings(rows, picked, rules)
+    adverts = homes.link_reposted_homes(sightings)
+    return homes.selling_time_curves(sightings, adverts, min(picked), max(picked), rules)
+
+
+def find_comparables(spark: SparkSession, base_dir: str, snapshot_date=None, k: int = 5,
+                     rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each opportunity of a snapshot with the ``k`` most similar homes on offer in its micro-zone."""
+    trimmed = chain_from_dir(spark, base_dir, snapshot_date, rules).trimmed
+    cheap = bm.score(trimmed, rules).where(F.col("deviation") <= rules.prune_limit)
+    return comparables.find_comparables(cheap, trimmed.kept, k)
 
 
 def estimate_fair_prices(spark: SparkSession, base_dir: str, snapshot_date=None,

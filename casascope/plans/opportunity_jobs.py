@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casascope.operators import audit
+from casascope.operators import benchmarks as bm
 from casascope.operators import opportunities as opp
+from casascope.operators.cleaning import clean_listings
 from casascope.operators.timeline import follow_opportunities, opportunity_events as events_of
 from casascope.plans.snapshot import SnapshotChain, chain_from_dir
 from casascope.rules import DEFAULT_RULES, Rules
-from casascope.session import workspace
+from casascope.session import materialize, workspace
 from casascope.sources import sinks
-from casascope.sources.tables import read_table
+from casascope.sources.tables import chosen_loads, read_table, rows_of_loads
 
 
 def _prior(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,6 +115,15 @@ def advance_opportunities(spark: SparkSession, base_dir: str, snapshot_date=None
     return advance_state(chain, _prior(spark, base_dir), rules)
 
 
+def opportunity_events(spark: SparkSession, base_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What happened to each opportunity at every snapshot, from the tracked state on."""
+    rows = read_table(spark, base_dir, "listing_rows")
+    picked = chosen_loads(rows, "latest")
+    clean = materialize(clean_listings(rows_of_loads(rows, picked), rules))
+    scored = bm.score(bm.trim_segments(clean, rules), rules)
+    return events_of(follow_opportunities(_prior(spark, base_dir), scored, list(picked), rules), rules)
+
+
 def advance_opportunities_compat(spark: SparkSession, base_dir: str, snapshot_date=None,
                                  rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One state step as the legacy job runs it: tracked rows are never updated."""

@@ -12,7 +12,8 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from casascope.operators import benchmarks as bm
 from casascope.operators.cleaning import clean_listings
@@ -30,10 +31,15 @@ class SnapshotChain:
     loaded_at: dt.datetime
     rules: Rules = DEFAULT_RULES
     compat: bool = False
+    #: If given, counts the distinct adverts as ``by_id`` while the clean listings are stored.
+    counts: Observation | None = None
 
     @cached_property
     def clean(self) -> DataFrame:
-        return materialize(clean_listings(self.load, self.rules, self.compat))
+        if self.counts is None:
+            return materialize(clean_listings(self.load, self.rules, self.compat))
+        counted = clean_listings(self.load, self.rules, count="n_adverts")
+        return materialize(counted.observe(self.counts, F.sum("n_adverts").alias("by_id")).drop("n_adverts"))
 
     @cached_property
     def trimmed(self) -> bm.Trimmed:

@@ -10,6 +10,7 @@ so a crashed half-write is redone on the next run, never half-counted.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,13 +125,21 @@ def date_folder(root: str, date: dt.date) -> str:
     return f"{root.rstrip('/')}/snapshot_date={date.isoformat()}"
 
 
+def dated_folders(spark: SparkSession, root: str) -> dict[dt.date, str]:
+    """Where the rows of each complete date lie: in the newest revision that has the date, else in ``root`` itself."""
+    root = root.rstrip("/")
+    revisions = [f"{root}/{name}" for name in list_dirs(spark, root) if name.startswith("revision=")]
+    found = {}
+    for place in [root, *revisions]:
+        for name in list_dirs(spark, place):
+            if name.startswith("snapshot_date=") and is_complete(spark, f"{place}/{name}"):
+                found[dt.date.fromisoformat(name.split("=", 1)[1])] = place
+    return found
+
+
 def present_dates(spark: SparkSession, root: str) -> set[dt.date]:
     """Snapshot dates whose history folder is complete."""
-    out = set()
-    for name in list_dirs(spark, root):
-        if name.startswith("snapshot_date=") and is_complete(spark, f"{root.rstrip('/')}/{name}"):
-            out.add(dt.date.fromisoformat(name.split("=", 1)[1]))
-    return out
+    return set(dated_folders(spark, root))
 
 
 def missing_dates(spark: SparkSession, root: str, picked: dict) -> dict:
@@ -180,17 +189,39 @@ def append_dated(df: DataFrame, root: str, dates=None) -> list:
     return written
 
 
+def replace_dated(df: DataFrame, root: str, dates: list[dt.date]) -> None:
+    """Give ``dates`` of the history at ``root`` the rows of ``df``, also if that has none for a date.
+
+    The rows go to a revision folder of their own. A date is read from there once its marker is set,
+    which comes last; until then, and if the write fails, its old rows are read. Other dates stay
+    as they are. Older rows aren't deleted.
+    """
+    spark = df.sparkSession
+    taken = [int(n.removeprefix("revision=")) for n in list_dirs(spark, root) if n.startswith("revision=")]
+    place = f"{root.rstrip('/')}/revision={max(taken, default=0) + 1:08d}"
+    chosen = df.where(F.col("snapshot_date").isin(list(dates)))
+    chosen.hint("rebalance", "snapshot_date").write.partitionBy("snapshot_date").parquet(place)
+    for date in dates:
+        mark_complete(spark, date_folder(place, date))
+
+
 def read_dated(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """Read a dated history, complete date folders only."""
-    dates = sorted(present_dates(spark, root))
-    if not dates:
+    """Read a dated history, complete date folders only, each from its newest revision.
+
+    Without a ``schema``, at least one date must have rows.
+    """
+    places: dict[str, list[str]] = {}
+    for date, place in sorted(dated_folders(spark, root).items()):
+        places.setdefault(place, []).append(date_folder(place, date))
+    if not places:
         if schema is None:
             raise FileNotFoundError(f"no complete date folder under {root}")
         return spark.createDataFrame([], schema)
-    reader = spark.read.option("basePath", root)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(*[date_folder(root, d) for d in dates])
+    parts = []
+    for place, folders in places.items():
+        reader = spark.read.option("basePath", place)
+        parts.append((reader if schema is None else reader.schema(schema)).parquet(*folders))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_version(df: DataFrame, root: str, version: str) -> str:

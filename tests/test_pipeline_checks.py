@@ -10,7 +10,9 @@ from html.parser import HTMLParser
 import pytest
 from pyspark.sql import functions as F
 
+from casascope.operators.audit import cleaning_audit
 from casascope.plans import crawl_jobs, document_jobs, listing_jobs, load_jobs
+from casascope.plans.snapshot import SnapshotChain
 from casascope.sources import sinks
 from casascope.sources.tables import read_table
 
@@ -172,6 +174,9 @@ def test_load_snapshot_accounts_for_every_document_and_replays(spark, sf0001, tm
     assert listed | quarantined == todays and not listed & quarantined
     audit = {r["rule"]: r["n_rows"] for r in sinks.read_replaced(spark, f"{out}/cleaning_audit").collect()}
     assert sum(audit.values()) == len(listed)
+    # The counts observed during the load are those of an audit that reads the listings again.
+    chain = SnapshotChain(sinks.read_replaced(spark, f"{out}/listings"), latest, None)
+    assert audit == {r["rule"]: r["n_rows"] for r in cleaning_audit(chain.load, chain.trimmed).collect()}
     again = Counter(tuple(r) for r in load_jobs.load_snapshot(spark, sf0001, output_dir=out).collect())
     assert again == first
     assert spark.read.parquet(f"{out}/listing_history").select("snapshot_date").distinct().count() == 1
