@@ -1,8 +1,8 @@
 """Corpus jobs over a folder of tables, one function of ``(spark, base_dir)`` each.
 
 ``base_dir`` holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels`` (``doc_id``,
-``toxic``), ``embeddings`` (``vec_id``, ``embedding``) and ``pages`` (``page_id``, ``url``, ``html``)
-as ``<name>.parquet``. A quarter of the documents, by a checksum of the id, is held out: no model
+``toxic``), ``embeddings`` (``vec_id``, ``embedding``), ``pages`` (``page_id``, ``url``, ``html``) and
+``benchmark`` (``item_id``, ``text``) as ``<name>.parquet``. A quarter of the documents, by a checksum of the id, is held out: no model
 learns from it, so its rows show how well the models do.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casascope.llm.curve_packing import pack_documents
+from casascope.llm.decontamination import find_contamination
 from casascope.llm.hash_forest import nearest_neighbours
 from casascope.llm.language_id import identify_language, learn_languages
 from casascope.llm.license_scan import scan_licenses
@@ -118,3 +119,8 @@ def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near-duplicates that it belongs to."""
     return near_duplicate_groups(_table(spark, base_dir, "documents"))
+
+
+def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document is passages of ten words or more from the benchmark."""
+    return find_contamination(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
