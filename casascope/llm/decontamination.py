@@ -12,6 +12,9 @@ be missing or repeated, and the text itself is only read again where hashes met.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,41 +34,48 @@ def text_words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(WORD), F.lit(0))
 
 
-def _group_hashes(hashes: Column, size: int) -> Column:
-    """Hash of every group of ``size`` neighbouring words, from the words' own hashes."""
-    starts = F.when(F.size(hashes) >= size, F.sequence(F.lit(1), F.size(hashes) - (size - 1)))
-    return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.xxhash64(F.slice(hashes, i, size)))
+def _slide(rows: DataFrame, column: str, width: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Replace each element of an array by what ``combine`` makes of it and the ``width - 1`` after it.
+
+    Each pass doubles the width, so a wide window costs few passes. Every pass is a projection of its own:
+    within one expression Spark would repeat the earlier passes.
+    """
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        later = F.slice(column, step + 1, F.greatest(F.size(column) - step, F.lit(0)))
+        rows = rows.withColumn(column, F.zip_with(column, later, lambda this, next_: combine(this, next_)))
+        done += step
+    return rows
+
+
+def _hash_groups(rows: DataFrame, column: str, size: int) -> DataFrame:
+    """Replace an array of word hashes by the hashes of all groups of ``size`` neighbouring words."""
+    # The last ones would reach beyond the end.
+    full = F.greatest(F.size(column) - (size - 1), F.lit(0))
+    return _slide(rows, column, size, F.xxhash64).withColumn(column, F.slice(column, 1, full))
 
 
 def fingerprints(texts: DataFrame, window: int, short: list[int]) -> DataFrame:
     """Chosen word groups of each row's ``words``, as ``hash`` and ``position``, beside its ``key``.
 
-    Any ``window`` neighbouring words hold a chosen group of half as many. For each length in ``short``, all
-    groups of that length come too.
+    Any ``window`` neighbouring words hold a chosen group of more than half as many. For each length in ``short``,
+    all groups of that length come too.
     """
-    size = -(-window // 2)
+    size = 1 << (window.bit_length() - 1)
     run = window - size + 1
-    hashed = texts.select("key", F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
-    groups = hashed.select("key", "hashes", _group_hashes(F.col("hashes"), size).alias("groups"))
-    starts = F.when(F.size("groups") >= run, F.sequence(F.lit(1), F.size("groups") - (run - 1)))
-    least = F.transform(starts, lambda i: F.array_min(F.slice("groups", i, run)))
+    hashed = texts.select("key", F.transform("words", lambda word: F.xxhash64(word)).alias("groups"))
+    groups = _hash_groups(hashed, "groups", size)
     # A group is chosen if it is the smallest of any run that it lies in, that is, of the run with the largest minimum.
-    runs = groups.withColumn("least", least)
-
-    def chosen(group: Column, i: Column) -> Column:
-        around = F.slice("least", F.greatest(i - (run - 2), F.lit(1)), F.least(i + 1, F.lit(run)))
-        return F.when(group == F.array_max(around), F.struct(group.alias("hash"), i.alias("position")))
-
-    # Spark would work out ``least`` anew for every group if it were named in one place only.
-    placed = runs.select("key", "hashes", F.when(F.size("least") > 0, F.filter(
-        F.transform("groups", chosen), lambda group: group.isNotNull())).alias("chosen"))
-
-    def all_groups(size: int) -> Column:
-        return F.transform(_group_hashes(F.col("hashes"), size), lambda group, i: F.struct(
-            F.xxhash64(F.lit(size), group).alias("hash"), i.alias("position")))
-
-    return placed.select("key", F.inline(F.concat(F.coalesce("chosen", F.array().cast(
-        "array<struct<hash: bigint, position: int>>")), *map(all_groups, short))))
+    least = _slide(groups.withColumn("least", F.col("groups")), "least", run, F.least)
+    before = F.array_repeat(F.lit(None).cast("bigint"), run - 1)
+    largest = _slide(least.withColumn("least", F.concat(before, "least")), "least", run, F.greatest)
+    chosen = F.zip_with("groups", "least", lambda group, bound: F.when(group == bound, group))
+    parts = [largest.select("key", F.posexplode(chosen).alias("position", "hash")).where("hash IS NOT NULL")]
+    for length in short:
+        every = _hash_groups(hashed, "groups", length).select("key", F.posexplode("groups").alias("position", "hash"))
+        parts.append(every.withColumn("hash", F.xxhash64(F.lit(length), "hash")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _parallel_runs(ours: Column, theirs: Column, least: Column) -> Column:
