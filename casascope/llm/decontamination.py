@@ -27,11 +27,15 @@ WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 SMALL_TABLE = 200_000
 
 
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z in lower case and all other letters as they are."""
+    ascii_only = F.octet_length(text) == F.char_length(text)
+    return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+
+
 def text_words(text: Column) -> Column:
     """Words of the whole text, runs of letters, digits and non-ASCII characters; only A-Z are lower-cased."""
-    ascii_only = F.octet_length(text) == F.char_length(text)
-    lowered = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(WORD), F.lit(0))
+    return F.regexp_extract_all(F.coalesce(lower_ascii(text), F.lit("")), F.lit(WORD), F.lit(0))
 
 
 def _slide(rows: DataFrame, column: str, width: int, combine: Callable[[Column, Column], Column]) -> DataFrame:

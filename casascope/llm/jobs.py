@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from casascope.llm.curve_packing import pack_documents
 from casascope.llm.decontamination import find_contamination
+from casascope.llm.fill_in_middle import fill_in_middle, restore_text
 from casascope.llm.hash_forest import nearest_neighbours
 from casascope.llm.language_id import identify_language, learn_languages
 from casascope.llm.license_scan import scan_licenses
@@ -124,3 +125,13 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document is passages of ten words or more from the benchmark."""
     return find_contamination(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def gap_filling_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every document is rearranged for gap filling, with digests of the result and of the text restored from it."""
+    made = fill_in_middle(_table(spark, base_dir, "documents"))
+    restored = restore_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
