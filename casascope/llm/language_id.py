@@ -131,7 +131,14 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
 def keep_known_languages(
     docs: DataFrame, model: LanguageModel, text_column: str = "text", language_column: str = "lang"
 ) -> DataFrame:
-    """The rows of ``docs`` whose text has a language, with the predicted one in ``language_column``."""
+    """The rows of ``docs`` whose text has a language, with the predicted one in ``language_column``.
+
+    Texts that are null or have no letter go. If the model has learned no language, as nothing was labelled, all
+    texts with a letter stay, and ``language_column`` stays as it is. Repeated rows and null ids are treated like any
+    other row. An empty table gives an empty result.
+    """
+    if not model.members:
+        return docs.where(F.col(text_column).rlike(r"\p{L}"))
     found = docs.select(F.struct(*docs.columns).alias("row"), identify_language(F.col(text_column), model).alias("found"))
     return found.where(F.col("found.lang_pred") != UNKNOWN).select(*(
         F.col("found.lang_pred").alias(c) if c == language_column else F.col(f"row.{c}").alias(c) for c in docs.columns

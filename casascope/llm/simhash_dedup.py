@@ -91,6 +91,22 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     )
 
 
+def _first_members(signed: DataFrame, max_bits: int) -> DataFrame:
+    """For every ``fingerprint`` of ``signed``, the smallest ``member`` of its group of linked fingerprints.
+
+    Equal fingerprints meet in one row before links are searched, so a text with very many copies
+    costs no more than a text of its own.
+    """
+    distinct = materialize(signed.groupBy("fingerprint").agg(F.min("member").alias("own_first")))
+    components = connected_components(link_fingerprints(distinct, max_bits))
+    grouped = distinct.join(
+        components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"
+    ).withColumn("component", F.coalesce("component", "fingerprint"))
+    # Dealt anew after the grouping, so that the join can split a component of very many fingerprints.
+    names = grouped.groupBy("component").agg(F.min("own_first").alias("first")).hint("rebalance")
+    return grouped.join(names, "component").select("fingerprint", "first")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -101,31 +117,22 @@ def near_duplicate_groups(
     """One row per document: its id, ``fingerprint`` and ``component_id``.
 
     ``fingerprint`` has 16 lower-case hex digits. ``component_id`` is the smallest id that can
-    be reached over links, so it names the group and the document that stands for it. Equal
-    fingerprints meet in one row before links are searched, so a text with very many copies
-    costs no more than a text of its own.
+    be reached over links, so it names the group and the document that stands for it.
 
     Null texts count as empty; all texts without a word share fingerprint zero. Rows with a
     null id join their group without naming it, and a group of such rows only has a null
     ``component_id``. Repeated rows stay repeated. An empty table gives an empty result.
     """
     signed = materialize(docs.select(
-        F.col(id_column).alias("doc_id"),
+        F.col(id_column).alias("member"),
         fingerprint(F.col(text_column), shingle_words).alias("fingerprint"),
     ))
-    distinct = materialize(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    components = connected_components(link_fingerprints(distinct, max_bits))
-    grouped = distinct.join(
-        components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"
-    ).withColumn("component", F.coalesce("component", "fingerprint"))
-    # Dealt anew after the grouping, so that the join can split a component of very many fingerprints.
-    names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id")).hint("rebalance")
     return (
-        signed.join(grouped.join(names, "component").select("fingerprint", "component_id"), "fingerprint")
+        signed.join(_first_members(signed, max_bits), "fingerprint")
         .select(
-            F.col("doc_id").alias(id_column),
+            F.col("member").alias(id_column),
             F.lower(F.lpad(F.hex("fingerprint"), BITS // 4, "0")).alias("fingerprint"),
-            "component_id",
+            F.col("first").alias("component_id"),
         )
     )
 
@@ -139,13 +146,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, that of the smallest id.
 
-    Of rows that repeat an id, one stays. Rows without an id can't stand for a group and stay.
+    Documents are told apart by id and text together, so different texts that share an id are judged each on
+    its own, and rows without an id like all others; these stand for a group only if no row in it has an id. Of rows that
+    agree in both, one stays. Null texts count as empty. An empty table gives an empty result.
     """
-    groups = near_duplicate_groups(docs, id_column, text_column, shingle_words, max_bits)
-    first = groups.where(F.col(id_column) == F.col("component_id")).select(id_column)
-    return (
-        docs.join(first, id_column, "left_semi")
-        .dropDuplicates([id_column])
-        .unionByName(docs.where(F.col(id_column).isNull()))
-        .select(docs.columns)
-    )
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    member = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.sha2(text, 256).alias("digest"))
+    signed = materialize(docs.select(member.alias("member"), fingerprint(text, shingle_words).alias("fingerprint")))
+    first = _first_members(signed, max_bits).select("first.*").distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), member.alias("member")).select("row", "member.id", "member.digest")
+    same = (F.col("rows.digest") == F.col("first.digest")) & F.col("rows.id").eqNullSafe(F.col("first.id"))
+    kept = rows.alias("rows").join(first.alias("first"), same, "left_semi").dropDuplicates(["id", "digest"])
+    return kept.select(*(F.col("row").getField(c).alias(c) for c in docs.columns))

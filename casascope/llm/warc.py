@@ -1,9 +1,9 @@
 """Web archives in WARC format, with repeated payloads stored once.
 
-Crawls fetch the same content again and again. Here the payload digests are shuffled, not the
-payloads; of records with equal payloads the first stays a ``response``, and the others are
-written as ``revisit`` records that refer to it and hold no payload. Reading joins them to the
-original again.
+Crawls fetch the same content again and again. Payloads are compared by their digests; of records with
+equal payloads the first stays a ``response``, and the others are written as ``revisit`` records that
+refer to it and hold no payload. Reading joins them to the original again. Up to ``SMALL_TABLE`` payloads that
+occur repeatedly are made known to every task, and pages stay where they are; more of them make pages move once.
 """
 
 from __future__ import annotations
@@ -17,7 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casascope.session import materialize
+from casascope.session import bounded_broadcast, materialize
+
+#: As many digests with an id, of some 100 bytes each, are sent to every task.
+SMALL_TABLE = 200_000
 
 END = "\r\n"
 HTTP_HEAD = f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}"
@@ -34,21 +37,20 @@ def resolve_revisits(
     ``response`` and the others ``revisit`` it; ``refers_to`` is its id. Smaller payloads are
     always responses. A null payload counts as empty. Rows that repeat the smallest id are
     all responses; rows with a null id revisit a row that has one, else they are responses.
+    Columns of ``pages`` named like one of the four are replaced. An empty table gives an empty result.
     """
     payload = F.coalesce(F.col(payload_column), F.lit("")).cast("binary")
     own = [c for c in pages.columns if c not in ("payload_digest", "payload_bytes", "record_type", "refers_to")]
-    hashed = pages.select(
-        *own, F.sha2(payload, 256).alias("payload_digest"), F.octet_length(payload).cast("long").alias("payload_bytes")
-    )
-    # Stored, so that the join below shuffles both sides by itself and can split a payload that very many rows share.
-    originals = materialize(
+    hashed = pages.select(F.struct(*own).alias("page"), F.col(id_column).alias("id"), payload.alias("payload")).select(
+        "page", "id", F.sha2("payload", 256).alias("payload_digest"), F.octet_length("payload").cast("long").alias("payload_bytes"))
+    # Beyond that size the join shuffles both sides by itself and can split a payload that very many rows share.
+    originals, _ = bounded_broadcast(
         hashed.where(F.col("payload_bytes") >= min_bytes)
-        .groupBy("payload_digest").agg(F.min(id_column).alias("original"), F.count("*").alias("times"))
-        .where("times > 1").select("payload_digest", "original")
-    )
-    again = F.col("original").isNotNull() & ~F.col(id_column).eqNullSafe(F.col("original"))
+        .groupBy("payload_digest").agg(F.min("id").alias("original"), F.count("*").alias("times"))
+        .where("times > 1").select("payload_digest", "original"), SMALL_TABLE)
+    again = F.col("original").isNotNull() & ~F.col("id").eqNullSafe(F.col("original"))
     return hashed.join(originals, "payload_digest", "left").select(
-        *own, "payload_digest", "payload_bytes",
+        *(F.col("page").getField(c).alias(c) for c in own), "payload_digest", "payload_bytes",
         F.when(again, "revisit").otherwise("response").alias("record_type"),
         F.when(again, F.col("original")).alias("refers_to"),
     )
@@ -73,13 +75,15 @@ def write_archives(
     url_column: str = "url",
     payload_column: str = "html",
     date: Column | None = None,
-    records_per_file: int = 10_000,
+    records_per_file: int = 1_000,
 ) -> None:
     """Write one record per row of ``resolved`` as compressed WARC files into the new folder ``path``.
 
     Each record gets fresh headers: type, id, ``date`` (default: now), URL, payload digest and
-    lengths. The page's id is kept in a header of its own, ``Page-ID``.
+    lengths. The page's id is kept in a header of its own, ``Page-ID``. A file is read whole, so
+    ``records_per_file`` should keep it well below 1 GB.
     """
+    moment = F.to_utc_timestamp(date if date is not None else F.current_timestamp(), F.current_timezone())
     revisit = F.col("record_type") == "revisit"
     payload = F.when(revisit, "").otherwise(F.coalesce(F.col(payload_column), F.lit("")))
     head = F.concat(F.lit(HTTP_HEAD), _line("Content-Length", F.col("payload_bytes")), F.lit(END))
@@ -87,7 +91,7 @@ def write_archives(
         F.lit(f"WARC/1.1{END}"),
         _line("WARC-Type", F.col("record_type")),
         _line("WARC-Record-ID", _record_id(F.col(id_column))),
-        _line("WARC-Date", F.date_format(date if date is not None else F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _line("WARC-Date", F.date_format(moment, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _line("WARC-Target-URI", F.col(url_column)),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "payload_digest")),
         _line("WARC-Refers-To", F.when(revisit, _record_id(F.col("refers_to")))),

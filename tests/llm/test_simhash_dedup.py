@@ -76,8 +76,20 @@ def test_repeated_rows_and_null_ids(spark):
     rows = [(1, "same text here now"), (1, "same text here now"), (None, "same text here now"), (None, "another one of them")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(str(r.component_id) for r in near_duplicate_groups(docs).collect()) == ["1", "1", "1", "None"]
-    assert drop_near_duplicates(docs).count() == 3
-    assert near_duplicate_groups(docs.limit(0)).count() == 0
+    kept = {tuple(r) for r in drop_near_duplicates(docs).collect()}
+    assert kept == {(1, "same text here now"), (None, "another one of them")}
+    assert near_duplicate_groups(docs.limit(0)).count() == drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rows_are_judged_by_their_text_and_not_by_their_id(spark):
+    rows = [(1, "a text about the weather", 1), (1, "quite another story of ships", 2), (None, "no name has this", 3),
+            (None, "no name has this", 4), (2, "a text about the weather", 5), (3, None, 6), (None, "", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest int")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect() if r.text) == [
+        ("1", "a text about the weather"), ("1", "quite another story of ships"), ("None", "no name has this")]
+    assert [r.digest for r in kept.collect() if not r.text] == [6]
 
 
 def test_components_of_a_chain_a_star_and_repeats(spark):

@@ -1,8 +1,10 @@
 import hashlib
 import os
 
+from pyspark.sql import functions as F
+
 from casascope.llm import jobs
-from casascope.llm.warc import read_archives, resolve_revisits, write_archives
+from casascope.llm.warc import parse_archive, read_archives, resolve_revisits, write_archives
 
 LONG = "x" * 120
 # Made-up payloads: repeats, one that holds a record of its own, odd line ends and characters.
@@ -40,6 +42,21 @@ def test_every_page_is_archived(spark, sf0001):
     assert {tuple(r) for r in jobs.archive_pages(spark, sf0001).collect()} == want
 
 
+def test_dates_are_utc_and_extra_columns_stay(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        pages = spark.createDataFrame([(1, "u", LONG, "a", 5), (2, "u", LONG, "b", 6)],
+                                      "page_id long, url string, html string, original string, id int")
+        resolved = resolve_revisits(pages)
+        assert [(r.original, r.id, r.refers_to) for r in resolved.orderBy("page_id").collect()] == [("a", 5, None), ("b", 6, 1)]
+        write_archives(resolved, str(tmp_path / "warc"), date=F.lit("2024-05-01 08:00:00").cast("timestamp"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    heads = [h for f in (tmp_path / "warc").glob("*.gz") for h, _ in parse_archive(f.read_bytes())]
+    assert [h["warc-date"] for h in heads] == ["2024-04-30T23:00:00Z"] * 2
+
+
 def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     write_archives(resolve_revisits(pages), str(tmp_path / "warc"))
