@@ -2,8 +2,8 @@
 
 ``base_dir`` holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels`` (``doc_id``,
 ``toxic``), ``embeddings`` (``vec_id``, ``embedding``), ``pages`` (``page_id``, ``url``, ``html``) and
-``benchmark`` (``item_id``, ``text``) as ``<name>.parquet``. A quarter of the documents, by a checksum of the id, is held out: no model
-learns from it, so its rows show how well the models do.
+``benchmark`` (``item_id``, ``text``) as ``<name>.parquet``. A quarter of the documents, by a checksum of the id, is held out: the models of
+language and toxicity don't learn from it, so its rows show how well they do.
 """
 
 from __future__ import annotations

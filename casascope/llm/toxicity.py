@@ -59,12 +59,13 @@ def fit_positive_unlabelled(
     rate: float = 0.1,
     penalty: float = 1e-4,
     least_share: float = 0.01,
+    least_toxic: float = 2 / 3,
 ) -> np.ndarray:
     """Weights by bucket, the last one the intercept, that minimise the non-negative risk.
 
     ``prior`` is the share of toxic texts among the unlabelled. A bucket gets a weight if it is in
     ``least_share`` of the positive texts, and in five of them, for rarer ones can only be
-    memorised; and if, by the prior, over two thirds of the texts that have it are toxic. Logistic loss, full
+    memorised; and if, by the prior, over ``least_toxic`` of the texts that have it are toxic. Logistic loss, full
     gradients, steps scaled by each weight's own gradient history.
     """
     size = 1 << BUCKET_BITS
@@ -75,7 +76,7 @@ def fit_positive_unlabelled(
     seen = np.bincount(np.concatenate(positive), minlength=size)
     seen_anywhere = np.bincount(np.concatenate(unlabelled), minlength=size)
     useful = (seen >= max(5, least_share * len(positive))) & (
-        prior * seen / len(positive) > 2 / 3 * seen_anywhere / len(unlabelled)
+        prior * seen / len(positive) > least_toxic * seen_anywhere / len(unlabelled)
     )
     rows = [np.append(r[useful[r]], size) for r in (*positive, *unlabelled)]
     flat, lengths = np.concatenate(rows), np.array([len(r) for r in rows])
@@ -99,6 +100,34 @@ def fit_positive_unlabelled(
     return weights.astype(np.float32)
 
 
+def margins(rows: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    return np.array([weights[r].sum() for r in rows], float) + weights[-1]
+
+
+def choose_least_toxic(
+    positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
+    values: tuple[float, ...] = (2 / 3, 0.5, 0.8), folds: int = 2,
+) -> float:
+    """The one of ``values`` whose classifiers have the least risk on the part of the sample that they didn't learn from.
+
+    The risk is that of the fit itself: on clean texts, that on unlabelled ones less the part of the toxic texts in them,
+    and never below zero. Ties go to the earlier value.
+    """
+    def risk(value: float) -> float:
+        total = 0.0
+        for fold in range(folds):
+            learned = [[r for i, r in enumerate(rows) if i % folds != fold] for rows in (positive, unlabelled)]
+            weights = fit_positive_unlabelled(*learned, prior, steps=50, least_toxic=value)
+            toxic, anyone = (margins(rows[fold::folds], weights) for rows in (positive, unlabelled))
+            clean = np.logaddexp(0, anyone).mean() - prior * np.logaddexp(0, toxic).mean()
+            total += prior * np.logaddexp(0, -toxic).mean() + max(0.0, clean)
+        return total
+
+    if min(len(positive), len(unlabelled)) < 2 * folds:
+        return values[0]
+    return min(values, key=risk)
+
+
 def learn_toxicity(
     docs: DataFrame,
     toxic_ids: DataFrame,
@@ -111,7 +140,8 @@ def learn_toxicity(
     """Fit the classifier on bounded samples of ``docs``: confirmed toxic ones, and any.
 
     ``toxic_ids`` holds ids of confirmed toxic texts in a column named like ``id_column``.
-    With no toxic text to learn from, every text later scores ``prior``.
+    With no toxic text to learn from, every text later scores ``prior``. Rows with a null id are not learned
+    from, and of rows that repeat an id all are. An empty table teaches nothing.
     """
     toxic = sample_ids(toxic_ids, id_column, max_toxic).distinct().withColumn("confirmed", F.lit(True))
     anyone = sample_ids(docs, id_column, max_unlabelled).withColumn("confirmed", F.lit(False))
@@ -128,10 +158,9 @@ def learn_toxicity(
     )
     rows = [np.frombuffer(b.as_py(), np.int32) for b in sample["buckets"]]
     confirmed = sample["confirmed"].to_pylist()
-    return fit_positive_unlabelled(
-        [r for r, c in zip(rows, confirmed) if c], [r for r, c in zip(rows, confirmed) if not c],
-        min(max(prior, 1e-3), 0.999),
-    )
+    sides = [r for r, c in zip(rows, confirmed) if c], [r for r, c in zip(rows, confirmed) if not c]
+    prior = min(max(prior, 1e-3), 0.999)
+    return fit_positive_unlabelled(*sides, prior, least_toxic=choose_least_toxic(*sides, prior))
 
 
 def toxicity_score(text: Column, weights: np.ndarray) -> Column:
@@ -139,7 +168,7 @@ def toxicity_score(text: Column, weights: np.ndarray) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        margins = np.array([weights[stem_buckets(t.as_py())].sum() for t in texts], float) + weights[-1]
-        return pa.array(1 / (1 + np.exp(-np.clip(margins, -50, 50))))
+        found = np.array([weights[stem_buckets(t.as_py())].sum() for t in texts], float) + weights[-1]
+        return pa.array(1 / (1 + np.exp(-np.clip(found, -50, 50))))
 
     return score(text)

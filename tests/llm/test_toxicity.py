@@ -1,7 +1,11 @@
+import os
+import zlib
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from casascope.llm.toxicity import fit_positive_unlabelled, learn_toxicity, stem_buckets, toxicity_score
+from casascope.llm import jobs
+from casascope.llm.toxicity import choose_least_toxic, fit_positive_unlabelled, learn_toxicity, stem_buckets, toxicity_score
 
 # Made-up texts: the insult stands for toxic content and is inflected.
 CLEAN = ["the garden is green today", "we walked along the river", "bread and butter for lunch", "rain fell on the hills"]
@@ -49,3 +53,22 @@ def test_negative_clean_risk_is_not_followed():
     rows = [np.array([i % 7, 50]) for i in range(70)]
     weights = fit_positive_unlabelled(rows, rows, prior=0.3)
     assert np.abs(weights).max() < 5
+
+
+def test_every_document_is_scored_without_its_own_label(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id").collect()
+    labels = {r.doc_id: r.toxic for r in spark.read.parquet(os.path.join(sf001, "labels.parquet")).collect()}
+    found = {r.doc_id: r for r in jobs.document_toxicity(spark, sf001).collect()}
+    assert set(found) == {d.doc_id for d in docs}
+    assert all(r.held_out == (zlib.crc32(str(i).encode()) % 4 == 2) for i, r in found.items())
+    assert all(r.predicted == (r.score >= 0.3) and 0 <= r.score <= 1 for r in found.values())
+    judged = [(r.predicted, labels[i]) for i, r in found.items() if r.held_out and i in labels]
+    toxic, clean = ([p for p, label in judged if label == wanted] for wanted in (1, 0))
+    assert np.mean(toxic) > 0.5 and np.mean(clean) < 0.1
+
+
+def test_the_limit_for_stems_is_chosen_within_the_sample():
+    """Five of six texts with bucket 1 are toxic; a limit of nine tenths would leave nothing to learn."""
+    toxic, anyone = [np.array([1])] * 40, ([np.array([1])] + [np.array([3])] * 16) * 12
+    assert choose_least_toxic(toxic, anyone, 0.05, values=(0.9, 0.5)) == 0.5
+    assert choose_least_toxic([], anyone, 0.05) == 2 / 3
