@@ -1,16 +1,20 @@
 """Licence detection with a positional index of the rarest licence words.
 
 Licence notices are mostly everyday words; a few, such as ``sublicense``, hardly occur elsewhere.
-Each template is therefore looked up by the words of it that are in the fewest documents of the
-corpus. Where these stand in a document at the same distances as in the template, the template
-is laid over the text at that place, and counts if its mandatory phrase stands there in full.
-The rest of the template may differ; the share of words that agree is the score.
+Each template is therefore posted under the two words of its mandatory phrase that are in the fewest
+documents of the corpus, with their positions. A document looks up only those of its words that have
+postings. Where both words of a template propose the same place, the template is laid over the text
+there, and counts if its mandatory phrase stands in full. The rest of the template may differ; the
+share of words that agree is the score. Templates without a rare word in a document cost it nothing,
+so there may be hundreds of them.
 
 All of it is built-in column expressions over each document's words: no text leaves its row.
 """
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -72,54 +76,41 @@ def text_words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(_WORD), F.lit(0))
 
 
-def _literal_words(words: list[str]) -> Column:
-    return F.array(*map(F.lit, words))
+def _constant(value: object, schema: str) -> Column:
+    """A nested constant, which Spark parses once while it plans the query."""
+    return F.from_json(F.lit(json.dumps({"value": value})), f"value {schema}")["value"]
 
 
 def document_frequencies(docs: DataFrame, words: list[str], text_column: str = "text") -> dict[str, int]:
     """In how many documents each of ``words`` occurs, over all of ``docs``."""
-    present = F.array_intersect(text_words(F.col(text_column)), _literal_words(words))
+    present = F.array_intersect(text_words(F.col(text_column)), _constant(words, "array<string>"))
     counts = docs.select(F.explode(present).alias("word")).groupBy("word").count()
     return {word: 0 for word in words} | dict(counts.toLocalIterator())
 
 
-def _rarest(template: Template, frequencies: dict[str, int], count: int = 2) -> list[int]:
-    """Positions of the rarest words of the template's mandatory phrase, the rarest first."""
-    phrase = template.phrase.split()
-    return sorted(range(len(phrase)), key=lambda i: (frequencies[phrase[i]], i))[:count]
+def template_postings(
+    templates: tuple[Template, ...], frequencies: dict[str, int]
+) -> tuple[dict[str, list[int]], dict[str, list[int]]]:
+    """Two indexes from word to postings: of each template's rarest phrase word, and of the next rarest.
 
-
-def _places(words: Column, hits: Column, template: Template, rarest: list[int]) -> Column:
-    """Where the template's mandatory phrase stands, as word positions from 0.
-
-    ``hits`` has position and text of every look-up word in the document. Each of the phrase's
-    ``rarest`` words proposes places; those on which all agree are compared in full.
+    A posting is the template's number in the upper 32 bits, and in the lower ones how many words of the phrase
+    follow. Added to the word's position in a text, it names the template and the place where its phrase would end. A
+    phrase of one word is posted under that word in both.
     """
-    phrase = template.phrase.split()
-
-    def proposed(i: int) -> Column:
-        own = F.filter(hits, lambda hit: hit["word"] == phrase[i])
-        return F.transform(own, lambda hit: hit["position"] - i)
-
-    agreed = proposed(rarest[0])
-    for i in rarest[1:]:
-        agreed = F.array_intersect(agreed, proposed(i))
-    return F.filter(
-        F.filter(agreed, lambda start: start >= 0),
-        lambda start: F.slice(words, start + 1, len(phrase)) == _literal_words(phrase),
-    )
+    indexes = defaultdict(list), defaultdict(list)
+    for number, template in enumerate(templates):
+        phrase = template.phrase.split()
+        rarest = sorted(range(len(phrase)), key=lambda i: (frequencies[phrase[i]], i))
+        for index, i in zip(indexes, (rarest[0], rarest[min(1, len(rarest) - 1)])):
+            index[phrase[i]].append((number << 32) + len(phrase) - 1 - i)
+    return indexes
 
 
-def _agreement(words: Column, places: Column, template: Template) -> Column:
-    """Largest share of the template's words that stand in their place around a found phrase."""
-    whole, phrase = template.words.split(), template.phrase.split()
-    shift = next(i for i in range(len(whole)) if whole[i:i + len(phrase)] == phrase)
-    agree = [
-        lambda s, i=i, w=w: F.when(F.get(words, s + (i - shift)).eqNullSafe(F.lit(w)), 1).otherwise(0)
-        for i, w in enumerate(whole)
-    ]
-    shares = F.transform(places, lambda s: sum((f(s) for f in agree), F.lit(0)) / len(whole))
-    return F.coalesce(F.array_max(shares), F.lit(0.0))
+def _proposed(hits: Column, postings: dict[str, list[int]]) -> Column:
+    """Every template and place that the postings of the looked-up words propose."""
+    index = _constant(postings, "map<string, array<bigint>>")
+    own = F.filter(hits, lambda hit: hit["word"].isin(list(postings)))
+    return F.flatten(F.transform(own, lambda hit: F.transform(index[hit["word"]], lambda p: p + hit["position"])))
 
 
 def scan_licenses(
@@ -141,39 +132,55 @@ def scan_licenses(
     """
     templates = (*statements, *notices)
     frequencies = document_frequencies(docs, sorted({w for t in templates for w in t.phrase.split()}), text_column)
-    rarest = {t: _rarest(t, frequencies) for t in templates}
-    lookup = sorted({t.phrase.split()[i] for t, found in rarest.items() for i in found})
-
-    words, hits = F.col("words"), F.col("hits")
+    rarest, next_rarest = template_postings(templates, frequencies)
+    lookup = sorted({*rarest, *next_rarest})
+    known = _constant([
+        {
+            "label": t.label, "stated": t in statements, "phrase": t.phrase.split(), "whole": t.words.split(),
+            "before": len(f" {t.words} ".partition(f" {t.phrase} ")[0].split()),
+        } for t in templates
+    ], "array<struct<label: string, stated: boolean, phrase: array<string>, whole: array<string>, before: int>>")
+
+    words = F.col("words")
     marked = F.transform(
-        words, lambda w, i: F.when(w.isin(lookup), F.struct(i.alias("position"), w.alias("word")))
+        words, lambda w, i: F.when(w.isin(lookup), F.struct(i.cast("long").alias("position"), w.alias("word")))
     )
     looked_up = docs.select(F.col(id_column), text_words(F.col(text_column)).alias("words")).select(
         id_column, "words", F.filter(marked, lambda hit: hit.isNotNull()).alias("hits")
     )
-    found = looked_up.select(id_column, "words", F.array(*(
-        F.struct(
-            F.lit(t.label).alias("label"), F.lit(t in statements).alias("stated"),
-            _places(words, hits, t, rarest[t]).alias("places"),
-        ) for t in templates
-    )).alias("found"))
-    scored = found.select(
-        id_column, F.size("words").cast("long").alias("n_words"),
-        F.filter("found", lambda f: F.size(f["places"]) > 0).alias("found"),
-        F.greatest(*(
-            _agreement(words, F.col("found")[i]["places"], t) for i, t in enumerate(templates)
-        )).alias("score"),
-    )
-    stated = F.filter("found", lambda f: f["stated"])
-    starts = F.flatten(F.transform(stated, lambda f: f["places"]))
+    agreed = F.array_intersect(_proposed(F.col("hits"), rarest), _proposed(F.col("hits"), next_rarest))
+
+    def placed(code: Column) -> Column:
+        template = F.get(known, F.shiftright(code, 32).cast("int"))
+        end = code.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+        return F.struct(template.alias("template"), (end + 1 - F.size(template["phrase"])).alias("start"))
+
+    def in_full(place: Column) -> Column:
+        phrase = place["template"]["phrase"]
+        return F.when(place["start"] >= 0, F.slice(words, place["start"] + 1, F.size(phrase)) == phrase).otherwise(False)
+
+    def agreement(place: Column) -> Column:
+        """Share of the template's words that stand in their place around the phrase."""
+        whole, first = place["template"]["whole"], place["start"] - place["template"]["before"]
+        return F.size(F.filter(whole, lambda w, i: F.get(words, first + i).eqNullSafe(w))) / F.size(whole)
 
     def names(of: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(F.transform(of, lambda f: f["label"]))), ",")
 
-    return scored.select(
+    found = looked_up.select(id_column, "words", F.filter(F.transform(agreed, placed), in_full).alias("places")).select(
+        id_column, F.size("words").cast("long").alias("n_words"),
+        F.transform("places", lambda p: F.struct(
+            p["template"]["label"].alias("label"), p["template"]["stated"].alias("stated"), p["start"].alias("start"),
+            agreement(p).alias("share"),
+        )).alias("found"),
+    )
+    stated = F.filter("found", lambda f: f["stated"])
+    starts = F.transform(stated, lambda f: f["start"])
+    return found.select(
         id_column, "n_words",
         F.size(starts).cast("long").alias("n_base"),
         F.array_min(starts).cast("long").alias("first_word"),
         F.array_max(starts).cast("long").alias("last_word"),
-        names(stated).alias("base_labels"), names(F.col("found")).alias("labels"), "score",
+        names(stated).alias("base_labels"), names(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda f: f["share"])), F.lit(0.0)).alias("score"),
     )
