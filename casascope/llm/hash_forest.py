@@ -9,19 +9,26 @@ candidates' true cosines decide.
 
 Rows are dealt at random into blocks of bounded size, each with a forest of its own, and every
 query visits every block. So no prefix, however common, ends in one large task, and recall is
-that of one block at any size of the table.
+that of one block at any size of the table. A block's forest is built once for tens of thousands of
+queries, which stream past it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BITS = 32
+#: Queries that descend together.
+QUERIES_AT_ONCE = 1024
+#: Cosines of unit vectors in single precision are nearer than this to the true ones.
+ROUNDING = 1e-4
 
 
 class HashForest:
@@ -31,7 +38,7 @@ class HashForest:
         planes = np.random.default_rng(seed).standard_normal((trees, vectors.shape[1], BITS))
         self.planes = planes.astype(np.float32)
         strings = self._hash(vectors)
-        self.rows = np.argsort(strings, axis=1, kind="stable")
+        self.rows = np.argsort(strings, axis=1, kind="stable").astype(np.int32)
         self.strings = np.take_along_axis(strings, self.rows, axis=1)
 
     def _hash(self, vectors: np.ndarray) -> np.ndarray:
@@ -46,20 +53,26 @@ class HashForest:
         prefix whole, rows with equal vectors are found together.
         """
         strings = self._hash(queries)
-        spans = np.empty((BITS + 1, 2, *strings.shape), np.int32)
+        wanted = min(wanted, self.rows.shape[1])
+        spans = []
         for length in range(BITS + 1):
             first = strings >> (BITS - length) << (BITS - length)
             last = first + (1 << (BITS - length)) - 1
-            for tree, own in enumerate(self.strings):
-                spans[length, 0, tree] = np.searchsorted(own, first[tree], "left")
-                spans[length, 1, tree] = np.searchsorted(own, last[tree], "right")
-        below = (spans[:, 1] - spans[:, 0]).sum(axis=1)
+            spans.append(np.array([
+                (np.searchsorted(own, first[tree], "left"), np.searchsorted(own, last[tree], "right"))
+                for tree, own in enumerate(self.strings)
+            ]))
+            # Longer prefixes have fewer rows still.
+            if ((spans[-1][:, 1] - spans[-1][:, 0]).sum(axis=0) < wanted).all():
+                break
+        spans = np.stack(spans)
+        below = (spans[:, :, 1] - spans[:, :, 0]).sum(axis=1)
         for query in range(len(queries)):
-            length = int(np.flatnonzero(below[:, query] >= min(wanted, self.rows.shape[1]))[-1])
+            length = int(np.flatnonzero(below[:, query] >= wanted)[-1])
             while True:
                 mask = np.zeros(self.rows.shape[1], bool)
-                for tree, (start, end) in enumerate(spans[length, :, :, query].T):
-                    mask[self.rows[tree, start:end]] = True
+                below_prefix = spans[length, :, :, query].tolist()
+                mask[np.concatenate([own[start:end] for own, (start, end) in zip(self.rows, below_prefix)])] = True
                 if length == 0 or mask.sum() >= wanted:
                     break
                 length -= 1
@@ -72,9 +85,37 @@ def usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(len(column), -1).astype(np.float64)
+def _by_id(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in order, and their vectors as a matrix."""
+    ids, first = np.unique(table["id"].to_numpy(), return_index=True)
+    flat = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return ids, flat.reshape(table.num_rows, -1)[first].astype(np.float64)
+
+
+class Block:
+    """Rows of one vector length with their forest, ready for any number of queries."""
+
+    def __init__(self, rows: pa.Table, trees: int):
+        self.ids, self.vectors = _by_id(rows)
+        self.lengths = np.sqrt(np.einsum("ij,ij->i", self.vectors, self.vectors))
+        self.units = (self.vectors / self.lengths[:, None]).astype(np.float32)
+        self.forest = HashForest(self.vectors, trees)
+
+    def nearest(self, queries: pa.Table, k: int, candidate_share: float) -> pa.RecordBatch:
+        """The ``k`` candidates of largest cosine for every query, ties to the smaller id."""
+        query_ids, vectors = _by_id(queries)
+        wanted = max(k + 1, math.ceil(candidate_share * len(self.ids)))
+        out = []
+        for query_id, vector, mask in zip(query_ids, vectors, self.forest.candidates(vectors, wanted)):
+            length = np.sqrt(np.einsum("i,i->", vector, vector))
+            found = np.flatnonzero(mask & (self.ids != query_id))
+            if len(found) > k:
+                rough = self.units[found] @ (vector / length).astype(np.float32)
+                found = found[rough >= np.partition(rough, -k)[-k] - ROUNDING]
+            scores = np.einsum("ij,j->i", self.vectors[found], vector) / (self.lengths[found] * length)
+            best = np.lexsort((self.ids[found], -scores))[:k]
+            out.append((np.full(len(best), query_id), self.ids[found][best], scores[best]))
+        return pa.record_batch([np.concatenate(c) for c in zip(*out)], names=["query_id", "vec_id", "score"])
 
 
 def nearest_neighbours(
@@ -84,15 +125,15 @@ def nearest_neighbours(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     trees: int = 128,
-    candidate_share: float = 0.5,
-    rows_per_block: int = 8192,
-    queries_per_block: int = 2048,
+    candidate_share: float = 0.4,
+    rows_per_block: int = 16384,
+    queries_per_block: int = 65536,
 ) -> DataFrame:
     """(``query_id``, ``rank`` from 1, ``vec_id``, ``score``): the ``k`` rows nearest to each query.
 
     ``score`` is the cosine of the original vectors in double precision; ties go to the smaller
     id. A row is never its own neighbour, by id. In each block the forest ascends until it has
-    ``candidate_share`` of the rows: half finds over nine tenths of the true neighbours even if
+    ``candidate_share`` of the rows: 0.4 finds over nine tenths of the true neighbours even if
     vectors have no clusters, clustered ones need less. With fewer than ``k`` rows to offer, a
     query gets all of them.
 
@@ -116,38 +157,38 @@ def nearest_neighbours(
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    keys = ["length", "row_block", "query_block"]
-    left = rows.withColumn("row_block", block(row_blocks)).withColumn("query_block", every(query_blocks))
-    right = queries.withColumn("query_block", block(query_blocks)).withColumn("row_block", every(row_blocks))
-
-    def search(own: pa.Table, asked: pa.Table) -> pa.Table:
-        out = {"query_id": [], "vec_id": [], "score": []}
-        if own.num_rows and asked.num_rows:
-            ids, first = np.unique(own["id"].to_numpy(), return_index=True)
-            x = _matrix(own["vector"])[first]
-            query_ids, first = np.unique(asked["id"].to_numpy(), return_index=True)
-            q = _matrix(asked["vector"])[first]
-            lengths = np.sqrt(np.einsum("ij,ij->i", x, x))
-            forest = HashForest(x, trees)
-            wanted = max(k + 1, math.ceil(candidate_share * len(ids)))
-            for query_id, vector, mask in zip(query_ids, q, forest.candidates(q, wanted)):
-                found = np.flatnonzero(mask & (ids != query_id))
-                scores = np.einsum("ij,j->i", x[found], vector) / (
-                    lengths[found] * np.sqrt(np.einsum("i,i->", vector, vector))
-                )
-                if len(found) > k:
-                    near = scores >= np.partition(scores, -k)[-k]
-                    found, scores = found[near], scores[near]
-                best = np.lexsort((ids[found], -scores))[:k]
-                out["query_id"].append(np.full(len(best), query_id))
-                out["vec_id"].append(ids[found][best])
-                out["score"].append(scores[best])
-        types = {"query_id": np.int64, "vec_id": np.int64, "score": np.float64}
-        return pa.table({c: np.concatenate([np.empty(0, types[c]), *parts]) for c, parts in out.items()})
-
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
-        search, "query_id long, vec_id long, score double"
+    place = (F.col("row_block") * query_blocks + F.col("query_block")).cast("int").alias("place")
+    dealt = rows.withColumn("row_block", block(row_blocks)).withColumn("query_block", every(query_blocks))
+    asked = (
+        queries.dropDuplicates(["id", "length"])
+        .withColumn("query_block", block(query_blocks)).withColumn("row_block", every(row_blocks))
+    )
+    columns = ["id", "vector", "length"]
+    met = (
+        dealt.select(*columns, F.lit(False).alias("asks"), place)
+        .union(asked.select(*columns, F.lit(True).alias("asks"), place))
+        .repartitionById(row_blocks * query_blocks, F.col("place"))
+        .sortWithinPartitions("length", "asks")
     )
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of each vector length the rows come first and make a block; the queries after them search it."""
+        length, rows, block = None, [], None
+        for batch in batches:
+            for at in range(0, batch.num_rows, QUERIES_AT_ONCE):
+                part = pa.Table.from_batches([batch.slice(at, QUERIES_AT_ONCE)])
+                for own_length in part["length"].unique().to_pylist():
+                    own = part.filter(pc.equal(part["length"], own_length))
+                    if own_length != length:
+                        length, rows, block = own_length, [], None
+                    offered, asking = own.filter(pc.invert(own["asks"])), own.filter(own["asks"])
+                    if offered.num_rows:
+                        rows.append(offered)
+                    if asking.num_rows and rows:
+                        block = block or Block(pa.concat_tables(rows), trees)
+                        yield block.nearest(asking, k, candidate_share)
+
+    found = met.mapInArrow(search, "query_id long, vec_id long, score double")
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(nearest))
