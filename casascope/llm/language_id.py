@@ -77,17 +77,20 @@ def learn_languages(
     text_column: str = "text",
     language_column: str = "lang",
     per_language: int = 800,
+    in_total: int = 16_000,
     families: dict[str, tuple[str, ...]] = FAMILIES,
 ) -> LanguageModel:
     """Fit the model on at most ``per_language`` documents of each language.
 
-    Only fixed-size profiles of these reach the driver. Rows whose id, text or language is
-    null are not learned from.
+    With very many languages each gives fewer documents, one at least, so that there are about ``in_total``
+    of them. Only their profiles of 16 KB reach the driver. Rows whose id, text or language is
+    null are not learned from, and of rows that repeat an id and language one is. An empty table teaches no language.
     """
     known = labelled.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("language")
     ).where(F.col("text").isNotNull())
-    chosen = sample_ids(known, "id", per_language, "language")
+    languages = known.select(F.count_distinct("language")).first()[0]
+    chosen = sample_ids(known, "id", max(1, min(per_language, in_total // max(1, languages))), "language")
 
     @F.arrow_udf("binary")
     def profiles(texts: pa.Array) -> pa.Array:
@@ -113,7 +116,8 @@ def learn_languages(
 def identify_language(text: Column, model: LanguageModel) -> Column:
     """Struct column (``lang_pred``, ``score``) for whole texts.
 
-    A null text, or one without a letter, has no language: ``und`` with score zero.
+    A null text, or one without a letter, has no language: ``und`` with score zero. So has every text if the
+    model has learned no language.
     """
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casascope.llm.sampling import sample_ids
+from casascope.llm.sampling import sample_ids, within_bytes
+from casascope.session import materialize
 
 BUCKET_BITS = 18
 #: Letters kept of each word: insults are inflected, and their stems carry the meaning.
@@ -136,10 +137,13 @@ def learn_toxicity(
     text_column: str = "text",
     max_toxic: int = 4000,
     max_unlabelled: int = 10000,
+    max_bytes: int = 1 << 29,
 ) -> np.ndarray:
     """Fit the classifier on bounded samples of ``docs``: confirmed toxic ones, and any.
 
-    ``toxic_ids`` holds ids of confirmed toxic texts in a column named like ``id_column``.
+    ``toxic_ids`` holds ids of confirmed toxic texts in a column named like ``id_column``. Only the buckets of
+    sampled texts reach the driver, up to ``max_bytes`` of toxic ones and as many of others; if very long texts
+    exceed that, fewer texts are learned from.
     With no toxic text to learn from, every text later scores ``prior``. Rows with a null id are not learned
     from, and of rows that repeat an id all are. An empty table teaches nothing.
     """
@@ -150,11 +154,13 @@ def learn_toxicity(
     def buckets(texts: pa.Array) -> pa.Array:
         return pa.array((stem_buckets(t.as_py()).tobytes() for t in texts), pa.binary())
 
-    sample = (
+    stored = materialize(
         docs.select(id_column, F.col(text_column).alias("text"))
         .join(F.broadcast(toxic.unionByName(anyone)), id_column)
         .select(id_column, "confirmed", buckets("text").alias("buckets"))
-        .toArrow().sort_by([("confirmed", "ascending"), (id_column, "ascending")])
+    )
+    sample = within_bytes(stored, id_column, "buckets", max_bytes, "confirmed").toArrow().sort_by(
+        [("confirmed", "ascending"), (id_column, "ascending")]
     )
     rows = [np.frombuffer(b.as_py(), np.int32) for b in sample["buckets"]]
     confirmed = sample["confirmed"].to_pylist()
