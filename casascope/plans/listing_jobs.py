@@ -161,6 +161,29 @@ def clean_all_snapshots(listing_rows: DataFrame, rules: Rules = DEFAULT_RULES, w
     return cleaning.clean_listings(rows_of_loads(listing_rows, picked), rules)
 
 
+def kept_history(listing_rows: DataFrame, before, output_dir: str, columns: tuple[str, ...],
+                 rules: Rules = DEFAULT_RULES, distinct: bool = False) -> DataFrame:
+    """``columns`` and date of the clean listings of every date earlier than ``before``, kept below ``output_dir``.
+
+    Each date is kept with the load that it comes from. A later run with the same folder cleans only the dates
+    that it lacks or that were loaded again since. ``distinct`` keeps equal rows of a date once.
+    """
+    spark = listing_rows.sparkSession
+    wanted = {d: t for d, t in chosen_loads(listing_rows, "latest").items() if d < before}
+
+    def clean(rows: DataFrame) -> DataFrame:
+        return cleaning.clean_listings(rows, rules, extra=("loaded_at",)).select(*columns, "loaded_at", "snapshot_date")
+
+    schema = clean(listing_rows).schema
+    stored = chosen_loads(sinks.read_dated(spark, output_dir, schema))
+    stale = {d: t for d, t in wanted.items() if stored.get(d) != t}
+    if stale:
+        fresh = clean(rows_of_loads(listing_rows, stale))
+        sinks.replace_dated(fresh.distinct() if distinct else fresh, output_dir, list(stale))
+    kept = sinks.read_dated(spark, output_dir, schema)
+    return kept.where(F.col("snapshot_date") < F.lit(before)).drop("loaded_at")
+
+
 def discover_segments(spark: SparkSession, base_dir: str, snapshot_date=None,
                       rules: Rules = DEFAULT_RULES, output_dir: str | None = None) -> DataFrame:
     """Segments of the snapshot never seen in an earlier snapshot.
@@ -171,12 +194,5 @@ def discover_segments(spark: SparkSession, base_dir: str, snapshot_date=None,
     rows = read_table(spark, base_dir, "listing_rows")
     chain = snapshot_chain(rows, snapshot_date, rules)
     out = output_dir or workspace(spark, "known_segments")
-    before = {d: t for d, t in chosen_loads(rows, "latest").items() if d < chain.snapshot_date}
-    schema = "microzone string, band string, loaded_at timestamp, snapshot_date date"
-    stored = chosen_loads(sinks.read_dated(spark, out, schema))
-    stale = {d: t for d, t in before.items() if stored.get(d) != t}
-    if stale:
-        clean = cleaning.clean_listings(rows_of_loads(rows, stale), rules, extra=("loaded_at",))
-        sinks.replace_dated(clean.select(*bm.SEGMENT_KEY, "loaded_at").distinct(), out, list(stale))
-    known = sinks.read_dated(spark, out, schema)
-    return bm.discover_segments(chain.clean, known.where(F.col("snapshot_date") < F.lit(chain.snapshot_date)))
+    known = kept_history(rows, chain.snapshot_date, out, ("microzone", "band"), rules, distinct=True)
+    return bm.discover_segments(chain.clean, known)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casascope.operators import benchmarks as bm
 from casascope.operators import cleaning, comparables, history, homes, market
-from casascope.plans.listing_jobs import clean_all_snapshots
+from casascope.plans.listing_jobs import clean_all_snapshots, kept_history
 from casascope.plans.snapshot import chain_from_dir, snapshot_chain
 from casascope.rules import DEFAULT_RULES, Rules
 from casascope.session import materialize
@@ -92,9 +92,16 @@ def find_comparables(spark: SparkSession, base_dir: str, snapshot_date=None, k:
 
 
 def estimate_fair_prices(spark: SparkSession, base_dir: str, snapshot_date=None,
-                         rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """What each listing of a snapshot should cost, learned from the snapshots before it."""
+                         rules: Rules = DEFAULT_RULES, output_dir: str | None = None) -> DataFrame:
+    """What each listing of a snapshot should cost, learned from the snapshots before it.
+
+    With an ``output_dir`` the clean listings of each date are kept there, and a later run cleans new dates only.
+    """
     rows = read_table(spark, base_dir, "listing_rows")
     chain = snapshot_chain(rows, snapshot_date, rules)
-    earlier = clean_all_snapshots(rows, rules, before=chain.snapshot_date)
+    if output_dir:
+        columns = ("listing_id", "microzone", "band", "sqm", "price")
+        earlier = kept_history(rows, chain.snapshot_date, output_dir, columns, rules)
+    else:
+        earlier = clean_all_snapshots(rows, rules, before=chain.snapshot_date)
     return homes.estimate_fair_prices(chain.clean, earlier)

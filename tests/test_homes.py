@@ -1,6 +1,7 @@
 """Re-posted homes, fair prices, the opportunity backtest and the listing sheet."""
 
 import datetime as dt
+import os
 import random
 import statistics
 from collections import Counter
@@ -127,3 +128,15 @@ def test_known_segments_are_kept_between_runs(spark, sf0001, tmp_path):
         fresh = listing_jobs.discover_segments(spark, sf0001, date)
         assert sorted(map(repr, kept.collect())) == sorted(map(repr, fresh.collect()))
     assert sinks.present_dates(spark, out) == set(dates[:4])
+
+
+def test_fair_prices_from_a_kept_history(spark, sf0001, tmp_path):
+    out = str(tmp_path / "clean")
+    dates = sorted(chosen_loads(read_table(spark, sf0001, "listing_rows")))
+    for date in (dates[2], dates[1], dates[4]):
+        kept = market_jobs.estimate_fair_prices(spark, sf0001, date, output_dir=out)
+        fresh = market_jobs.estimate_fair_prices(spark, sf0001, date)
+        assert sorted(map(repr, kept.collect())) == sorted(map(repr, fresh.collect()))
+    assert sinks.present_dates(spark, out) == set(dates[:4])
+    # Every date was written once: the last run added two.
+    assert len([n for n in os.listdir(out) if n.startswith("revision=")]) == 2
