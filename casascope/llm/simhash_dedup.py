@@ -76,7 +76,8 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
         for bit, mask in enumerate(owner)
     ))
     index = prints.select("fingerprint", F.posexplode(variants).alias("wildcard", "rest"))
-    a, b = index.alias("a"), index.alias("b")
+    # Spark takes the index to be as small as the fingerprints alone and would broadcast it without the hint.
+    a, b = index.alias("a"), index.alias("b").hint("merge")
     differing = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
     # Equal segments agree in every variant; only that of their first bit counts.
     first = (F.col("a.wildcard") % width == 0) | (F.getbit(differing, F.col("a.wildcard")) == 1)

@@ -72,6 +72,12 @@ def test_no_link_is_lost_or_added(spark):
         assert {tuple(r) for r in link_fingerprints(frame, most).collect()} == want
 
 
+def test_the_variants_are_never_broadcast(spark, tmp_path):
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(str(tmp_path / "prints"))
+    links = link_fingerprints(spark.read.parquet(str(tmp_path / "prints")))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_rows_and_null_ids(spark):
     rows = [(1, "same text here now"), (1, "same text here now"), (None, "same text here now"), (None, "another one of them")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
