@@ -88,6 +88,33 @@ def test_rebuild_equals_one_load_after_another(spark, tree, tmp_path, sf0001):
     assert sorted(map(repr, again.collect())) == sorted(map(repr, state.collect()))
 
 
+def test_a_tree_read_folder_by_folder_is_whole(spark, tmp_path):
+    for name in ("a[1]*/x.json", "b{c}?/2024-01-08/y.json", "d=1 + é/z.json", "_kept=1/k.json", "_hidden/h.json", ".h/h.json", "note.txt"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("{}")
+
+    def found(folders):
+        return sorted(tuple(r) for f in folders for r in staging.read_document_tree(spark, str(tmp_path), folder=f).collect())
+
+    folders = staging.tree_folders(spark, str(tmp_path))
+    assert len(folders) == len(found(folders)) == 4 and found(folders) == found([""])
+    (tmp_path / "top.json").write_text("{}")
+    assert staging.tree_folders(spark, str(tmp_path)) == [""]
+
+
+def test_many_small_files_share_tasks(spark, tmp_path):
+    most = 8 * spark.sparkContext.defaultParallelism
+    for i in range(most + 40):
+        (tmp_path / f"{i}.json").write_text(f'{{"n": {i}}}')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")
+    try:
+        docs = staging.read_document_tree(spark, str(tmp_path))
+        assert docs.rdd.getNumPartitions() == most
+        assert {(r.doc_id, r.body) for r in docs.collect()} == {(f"{i}.json", f'{{"n": {i}}}') for i in range(most + 40)}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_files_without_a_date_folder_need_a_date(spark, tree, tmp_path, sf0001):
     start = spark.read.parquet(f"{sf0001}/tracked_opportunities.parquet").limit(0)
     one_crawl, out = f"{tree}/2024-01-15", str(tmp_path / "out")
