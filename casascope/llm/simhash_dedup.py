@@ -128,8 +128,9 @@ def near_duplicate_groups(
         F.col(id_column).alias("member"),
         fingerprint(F.col(text_column), shingle_words).alias("fingerprint"),
     ))
+    # Copies compress so well that Spark takes millions of rows to be small and would broadcast them without the hint.
     return (
-        signed.join(_first_members(signed, max_bits), "fingerprint")
+        signed.hint("merge").join(_first_members(signed, max_bits), "fingerprint")
         .select(
             F.col("member").alias(id_column),
             F.lower(F.lpad(F.hex("fingerprint"), BITS // 4, "0")).alias("fingerprint"),

@@ -78,6 +78,12 @@ def test_the_variants_are_never_broadcast(spark, tmp_path):
     assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_documents_are_never_broadcast(spark):
+    groups = near_duplicate_groups(spark.range(1000).selectExpr("id AS doc_id", "'the same text each time' AS text"))
+    plan = groups._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert "SortMergeJoin" in next(node for node in plan if "Join" in node)
+
+
 def test_repeated_rows_and_null_ids(spark):
     rows = [(1, "same text here now"), (1, "same text here now"), (None, "same text here now"), (None, "another one of them")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
