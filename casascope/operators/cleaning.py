Backtest: shuffle only the columns and snapshots that it uses

Symptom: backtest_opportunities shuffles about eleven times the size of the listing table.
Evidence: on 1.2 million listing rows (19 MB of Parquet) it wrote 213 MB of shuffle data and read as much. 66 MB of that only tells which adverts are still on the market, yet held urls, agencies and addresses; the last snapshot was cleaned and scored too, though nothing follows it.
Fix: the de-duplication steps take the wanted columns and leave out what can't change them. The listings on the market carry id, date, micro-zone and price, clean listings for scoring lose their url before re-posts are removed, and the last snapshot is left out before cleaning.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 663 -> 497 s, shuffle 2.18 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.52 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 1954 -> 1519 s, shuffle 13.09 -> 8.80 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.14 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 556 -> 489 s, shuffle 1.83 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.48 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -69,11 +69,11 @@ def _orderable(dtype: T.DataType) -> bool:
 
 
 def pick_one(df: DataFrame, keys: list[str], order: list[str], largest: bool = False,
-             count: str | None = None) -> DataFrame:
+             count: str | None = None, columns: tuple[str, ...] | None = None) -> DataFrame:
     """One row per ``keys``: the smallest (or largest) by ``order``, then by
     the remaining columns. Ties left after ``order`` are exact repeats or
     interchangeable rows. ``count`` names a further column for the number of rows
-    that each stands for.
+    that each stands for. ``columns`` names those wanted besides ``keys``, all by default.
 
     A lexicographic min/max over one struct keeps the choice deterministic, so
     a recomputed partition picks the same row; columns that cannot be ordered
@@ -83,6 +83,12 @@ def pick_one(df: DataFrame, keys: list[str], order: list[str], largest: bool = F
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     ordered = order + [c for c in rest if _orderable(types[c])]
     carried = [c for c in rest if not _orderable(types[c])]
+    wanted = [c for c in df.columns if columns is None or c in keys or c in columns]
+    carried = [c for c in carried if c in wanted]
+    # The smallest row begins with the smallest first fields, so the fields after the last wanted one
+    # can't change it and need not be shuffled.
+    while not carried and len(ordered) > 1 and ordered[-1] not in wanted:
+        ordered.pop()
     key = F.struct(*[F.col(c) for c in ordered])
     if carried:
         value = F.struct(*[F.col(c) for c in ordered + carried])
@@ -92,23 +98,27 @@ def pick_one(df: DataFrame, keys: list[str], order: list[str], largest: bool = F
     counts = [F.count("*").alias(count)] if count else []
     return df.groupBy(*keys).agg(chosen.alias("_row"), *counts).select(
         *keys, *[F.col(f"_row.{c}").alias(c) for c in ordered + carried], *([count] if count else [])
-    ).select(*df.columns, *([count] if count else []))
+    ).select(*wanted, *([count] if count else []))
 
 
-def dedupe_across_zones(listings: DataFrame, ties: tuple[str, ...] = ()) -> DataFrame:
+def dedupe_across_zones(listings: DataFrame, ties: tuple[str, ...] = (),
+                        columns: tuple[str, ...] | None = None) -> DataFrame:
     """One row per ``listing_id`` (per snapshot date): smallest micro-zone in
-    text order, then smallest price, then smallest url, then smallest ``ties``."""
-    return pick_one(listings, ["snapshot_date", "listing_id"], ["microzone", "price", "url", *ties])
+    text order, then smallest price, then smallest url, then smallest ``ties``.
+    ``columns`` names those wanted besides id and date, all by default."""
+    return pick_one(listings, ["snapshot_date", "listing_id"], ["microzone", "price", "url", *ties], columns=columns)
 
 
-def dedupe_reposts(listings: DataFrame, count: str | None = None) -> DataFrame:
+def dedupe_reposts(listings: DataFrame, count: str | None = None,
+                   columns: tuple[str, ...] | None = None) -> DataFrame:
     """One row per fingerprint: latest ``snapshot_date``, then greatest
     ``listing_id`` in text order. Nulls in the fingerprint compare equal.
 
     Over several snapshots each date is de-duplicated on its own, so the date
-    joins the grouping key and the greatest id decides.
+    joins the grouping key and the greatest id decides. ``columns`` names those
+    wanted besides fingerprint and date, all by default.
     """
-    return pick_one(listings, FINGERPRINT + ["snapshot_date"], ["listing_id"], largest=True, count=count)
+    return pick_one(listings, FINGERPRINT + ["snapshot_date"], ["listing_id"], largest=True, count=count, columns=columns)
 
 
 def dedupe_across_zones_compat(listings: DataFrame) -> DataFrame:
@@ -164,25 +174,29 @@ def assign_size_band(df: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def band_listings(df: DataFrame, rules: Rules = DEFAULT_RULES, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Clean-listing shape: listing columns plus band, factor and segment, and ``extra``."""
+def band_listings(df: DataFrame, rules: Rules = DEFAULT_RULES, extra: tuple[str, ...] = (),
+                  columns: tuple[str, ...] = tuple(CLEAN_COLUMNS)) -> DataFrame:
+    """Clean-listing shape: listing columns plus band, factor and segment (or ``columns`` of these), and ``extra``."""
     return df.withColumns(
         {"band": band_of("sqm", rules), "factor": factor_of("sqm", rules)}
-    ).withColumn("segment", segment_of()).select(*CLEAN_COLUMNS, *extra)
+    ).withColumn("segment", segment_of()).select(*columns, *extra)
 
 
 def clean_listings(snapshot: DataFrame, rules: Rules = DEFAULT_RULES, compat: bool = False,
-                   extra: tuple[str, ...] = (), ties: tuple[str, ...] = (), count: str | None = None) -> DataFrame:
+                   extra: tuple[str, ...] = (), ties: tuple[str, ...] = (), count: str | None = None,
+                   columns: tuple[str, ...] = tuple(CLEAN_COLUMNS)) -> DataFrame:
     """Filter, de-duplicate across zones, remove re-posts, then band.
 
     ``snapshot`` holds the rows of one load. ``compat`` reproduces the legacy
     de-duplication, which keeps repeats and drops whole groups. ``extra`` names
     further columns to carry from the kept rows, ``ties`` those that also decide between
     otherwise equal rows of an advert, and ``count`` one for the number of adverts that
-    each row stands for, all without ``compat`` only.
+    each row stands for, all without ``compat`` only. ``columns`` names the clean columns wanted.
     """
     if compat:
-        return band_listings(dedupe_reposts_compat(dedupe_across_zones_compat(filter_listings(snapshot, rules))), rules)
+        kept = dedupe_reposts_compat(dedupe_across_zones_compat(filter_listings(snapshot, rules)))
+        return band_listings(kept, rules, columns=columns)
     carried = (*extra, *ties)
-    kept = dedupe_reposts(dedupe_across_zones(filter_listings(snapshot, rules, carried), ties), count)
-    return band_listings(kept, rules, (*carried, count) if count else carried)
+    by_id = dedupe_across_zones(filter_listings(snapshot, rules, carried), ties)
+    kept = dedupe_reposts(by_id, count, (*columns, *carried))
+    return band_listings(kept, rules, (*carried, count) if count else carried, columns)

@@ -31,9 +31,10 @@ def listing_history_rows(listing_rows: DataFrame, rules: Rules = DEFAULT_RULES,
 
 
 def daily_listings(listing_rows: DataFrame, rules: Rules = DEFAULT_RULES, picked: dict | None = None) -> DataFrame:
-    """Per snapshot date, the cross-zone de-duplicated listings of its latest load."""
+    """Per snapshot date, the cross-zone de-duplicated listings of its latest load, with micro-zone and price."""
     picked = chosen_loads(listing_rows, "latest") if picked is None else picked
-    return cleaning.dedupe_across_zones(cleaning.filter_listings(rows_of_loads(listing_rows, picked), rules))
+    plausible = cleaning.filter_listings(rows_of_loads(listing_rows, picked), rules)
+    return cleaning.dedupe_across_zones(plausible, columns=("microzone", "price"))
 
 
 def next_date(dates, date: str) -> Column:

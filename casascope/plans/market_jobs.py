@@ -33,9 +33,13 @@ def segment_price_quantiles(spark: SparkSession, base_dir: str, snapshot_date=No
     return market.segment_price_quantiles(chain_from_dir(spark, base_dir, snapshot_date, rules).trimmed.kept)
 
 
+#: What trimming and scoring read of the clean listings.
+SCORED_COLUMNS = ("listing_id", "microzone", "band", "factor", "sqm", "price", "snapshot_date")
+
+
 def _all_scored(rows: DataFrame, picked: dict, rules: Rules) -> DataFrame:
-    """The trimmed and scored listings of every snapshot, in one pass: segment keys include the date."""
-    clean = materialize(cleaning.clean_listings(rows_of_loads(rows, picked), rules))
+    """The trimmed and scored listings of the ``picked`` snapshots, in one pass: segment keys include the date."""
+    clean = materialize(cleaning.clean_listings(rows_of_loads(rows, picked), rules, columns=SCORED_COLUMNS))
     return bm.score(bm.trim_segments(clean, rules), rules)
 
 
@@ -52,7 +56,8 @@ def backtest_opportunities(spark: SparkSession, base_dir: str, rules: Rules = DE
     rows = read_table(spark, base_dir, "listing_rows")
     picked = chosen_loads(rows, "latest")
     daily = history.daily_listings(rows, rules, picked)
-    return market.backtest_opportunities(_all_scored(rows, picked, rules), daily, list(picked), rules.prune_limit)
+    followed = {date: loaded_at for date, loaded_at in picked.items() if date != max(picked)}
+    return market.backtest_opportunities(_all_scored(rows, followed, rules), daily, list(picked), rules.prune_limit)
 
 
 def _sightings(rows: DataFrame, picked: dict, rules: Rules) -> DataFrame:

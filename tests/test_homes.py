@@ -106,6 +106,17 @@ def test_backtest_against_a_loop_over_dates(spark, sf0001):
     assert {k: v for k, v in found.items() if k[0] >= dates[-5]} == expected
 
 
+def test_backtest_gathers_no_texts_to_see_who_is_still_listed(spark, sf0001):
+    plan = market_jobs.backtest_opportunities(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and ("url" in line or "address" in line)]
+
+
+def test_backtest_of_a_single_snapshot_is_empty(spark, sf0001, tmp_path):
+    rows = read_table(spark, sf0001, "listing_rows").where("snapshot_date = '2024-01-08'")
+    rows.write.parquet(f"{tmp_path}/listing_rows.parquet")
+    assert market_jobs.backtest_opportunities(spark, str(tmp_path)).collect() == []
+
+
 @pytest.mark.parametrize("which", ["sf0001", "odd_dir"])
 def test_listing_sheet_holds_the_trimmed_rows_as_loaded(spark, request, tmp_path, which):
     base, out = request.getfixturevalue(which), str(tmp_path / "sheet")

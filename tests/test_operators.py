@@ -57,6 +57,25 @@ def test_repost_dedupe_keeps_largest_id_and_compares_text_exactly(spark):
     assert ids(cleaning.dedupe_reposts(rows)) == ["11", "12", "9"]
 
 
+def test_wanted_columns_have_the_values_of_the_whole_rows(spark):
+    rows = spark.createDataFrame([
+        row("1", microzone="Z2", price=1), row("1", microzone="Z1", price=3), row("1", microzone="Z1", price=2),
+        row("2", url="b", sqm=40), row("2", url="a", sqm=80), row("2", url="a", sqm=60),
+        row("3", microzone=None, price=5), row("3", price=4), row(None), row(None, price=7), row("4"), row("4"),
+    ], ROW_SCHEMA).drop("excluded")
+    whole = cleaning.dedupe_across_zones(rows)
+    for columns in (("microzone",), ("price", "microzone"), ("url",), ("sqm",)):
+        some = cleaning.dedupe_across_zones(rows, columns=columns)
+        assert set(some.columns) == {"snapshot_date", "listing_id", *columns}
+        assert Counter(some.collect()) == Counter(whole.select(some.columns).collect())
+    rows = rows.withColumn("excluded", F.lit(False))
+    some = cleaning.clean_listings(rows, columns=("listing_id", "band"))
+    assert Counter(some.collect()) == Counter(cleaning.clean_listings(rows).select("listing_id", "band").collect())
+    # Once each id has one row, nothing depends on the url.
+    plan = some._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Aggregate" in line and "url" in line for line in plan.splitlines()) == 1
+
+
 def test_compat_dedupe_pairs_survive_and_groups_vanish(spark):
     pair = [row("p1", address="A"), row("p2", address="A")]
     group = [row(f"g{i}", address="B") for i in range(3)]
