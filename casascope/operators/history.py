Snapshot changes: follow each advert instead of joining snapshots

Symptom: lost_listings_by_snapshot shuffles more than eight times the size of the listing table.
Evidence: on 1.2 million listing rows (19 MB of Parquet) it wrote 162 MB of shuffle data and read as much. The plan read and de-duplicated the listings three times, for this snapshot, the one before and the first sighting, and joined the three.
Fix: snapshot_changes de-duplicates the listings once and compares each sighting with the advert's sightings before and after it, in a window that holds one row per snapshot. The same window tells returned adverts from new ones. A table with a single snapshot now gives no rows where lost_listings_by_snapshot failed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 442 -> 247 s, shuffle 1.69 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.11 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 1398 -> 571 s, shuffle 10.28 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 0.67 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 671 -> 403 MB; with hot keys, at 1 GB of input CPU 425 -> 242 s, shuffle 1.43 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.11 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 268 -> 118 MB.

@@ -2,8 +2,8 @@
 
 All dates are handled in one pass: per-date de-duplication and benchmarks key
 on ``snapshot_date`` too, and "the previous snapshot" is a literal date-to-date
-map built from the (small) list of loads, so consecutive snapshots meet in a
-single join on (date, listing_id) rather than in a loop over dates.
+map built from the (small) list of loads. Consecutive snapshots are compared along
+each advert's sightings, rather than in a loop over dates or a join of the table with itself.
 """
 
 from __future__ import annotations
@@ -46,19 +46,35 @@ def next_date(dates, date: str) -> Column:
 
 def snapshot_changes(daily: DataFrame, dates) -> DataFrame:
     """For consecutive snapshot dates (P, D): each id in either, with its
-    event: new, gone, cut, rise or same. ``dates`` lists every snapshot date."""
+    event: new, gone, cut, rise or same. ``dates`` lists every snapshot date.
+    ``seen_before`` tells whether any snapshot before D had an id that D has.
+
+    ``daily`` holds at most one row per date and id, so the window per advert id is small.
+    """
     dates = sorted(dates)
     if len(dates) < 2:
-        return daily.sparkSession.createDataFrame(
-            [], "snapshot_date date, listing_id string, previous_price bigint, price bigint, event string"
-        )
-    cur = daily.select("snapshot_date", "listing_id", "price", F.col("microzone").alias("_zone_d"))
-    prev = daily.select(
-        next_date(dates, "snapshot_date").alias("snapshot_date"),
-        "listing_id", F.col("price").alias("previous_price"), F.col("microzone").alias("_zone_p"),
-    ).filter(F.col("snapshot_date").isNotNull())
-    both = cur.filter(F.col("snapshot_date") != F.lit(dates[0])).join(
-        prev, ["snapshot_date", "listing_id"], "full_outer"
+        daily = daily.limit(0)
+    sightings = Window.partitionBy("listing_id").orderBy("snapshot_date")
+    known = F.col("listing_id").isNotNull()  # adverts without an id are never the same one
+    seen = daily.select("snapshot_date", "listing_id", "price", "microzone").withColumns({
+        "_before": F.when(known, F.lag("snapshot_date").over(sightings)),
+        "_price_before": F.lag("price").over(sightings),
+        "_zone_before": F.lag("microzone").over(sightings),
+        "_after": F.when(known, F.lead("snapshot_date").over(sightings)),
+    })
+    # A sighting counts on its own date and, if the advert is missing from the next snapshot, on that date too.
+    following = next_date(dates, "snapshot_date")
+    missing = F.when(F.col("_after") == following, None).otherwise(following)
+    counted = seen.withColumn("_date", F.explode(F.array("snapshot_date", missing)))
+    gone = F.col("_date") > F.col("snapshot_date")
+    stayed = next_date(dates, "_before") == F.col("snapshot_date")
+    both = counted.where(F.col("_date") > F.lit(min(dates, default=None))).select(
+        F.col("_date").alias("snapshot_date"), "listing_id",
+        F.when(gone, F.col("price")).when(stayed, F.col("_price_before")).alias("previous_price"),
+        F.when(gone, F.col("microzone")).when(stayed, F.col("_zone_before")).alias("_zone_p"),
+        F.when(~gone, F.col("price")).alias("price"),
+        F.when(~gone, F.col("microzone")).alias("_zone_d"),
+        F.col("_before").isNotNull().alias("seen_before"),
     )
     event = (
         F.when(F.col("previous_price").isNull() & F.col("_zone_p").isNull(), F.lit("new"))
@@ -69,7 +85,7 @@ def snapshot_changes(daily: DataFrame, dates) -> DataFrame:
     )
     return both.select(
         "snapshot_date", "listing_id", "previous_price", "price", event.alias("event"),
-        F.coalesce(F.col("_zone_d"), F.col("_zone_p")).alias("microzone"),
+        F.coalesce(F.col("_zone_d"), F.col("_zone_p")).alias("microzone"), "seen_before",
     )
 
 
@@ -79,12 +95,9 @@ def lost_listings_by_snapshot(daily: DataFrame, dates) -> DataFrame:
     An id missing from the previous snapshot but seen on an earlier one counts
     as returned rather than new.
     """
-    changes = snapshot_changes(daily, dates)
-    first_seen = daily.groupBy("listing_id").agg(F.min("snapshot_date").alias("_first"))
-    tagged = changes.join(first_seen, "listing_id", "left").withColumn(
+    tagged = snapshot_changes(daily, dates).withColumn(
         "event",
-        F.when((F.col("event") == "new") & (F.col("_first") < F.col("snapshot_date")), F.lit("returned"))
-        .otherwise(F.col("event")),
+        F.when((F.col("event") == "new") & F.col("seen_before"), F.lit("returned")).otherwise(F.col("event")),
     )
 
     def n(name: str):
