Known segments: don't shuffle listings to remove re-posts

Symptom: discover_segments shuffles about seven times the size of the listing table.
Evidence: on 1.2 million listing rows (19 MB of Parquet) it wrote 131 MB of shuffle data and read as much. 56 MB of that removed re-posts from the earlier snapshots, although a re-post has the segment of the advert that it repeats. Spark drops such a step before a distinct by itself, but the load time was carried through it and prevented that.
Fix: the load time of each date is looked up after cleaning, and only the wanted columns are asked for.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 425 -> 347 s, shuffle 1.36 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 1147 -> 757 s, shuffle 8.14 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.50 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 352 -> 292 s, shuffle 1.14 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -171,15 +171,20 @@ def kept_history(listing_rows: DataFrame, before, output_dir: str, columns: tupl
     spark = listing_rows.sparkSession
     wanted = {d: t for d, t in chosen_loads(listing_rows, "latest").items() if d < before}
 
-    def clean(rows: DataFrame) -> DataFrame:
-        return cleaning.clean_listings(rows, rules, extra=("loaded_at",)).select(*columns, "loaded_at", "snapshot_date")
-
-    schema = clean(listing_rows).schema
+    def clean(loads: dict) -> DataFrame:
+        rows = cleaning.clean_listings(rows_of_loads(listing_rows, loads), rules, columns=(*columns, "snapshot_date"))
+        # A date has one load, so its time is looked up afterwards. Without it, Spark can tell that the removal
+        # of re-posts changes no distinct segment, and leaves that shuffle out.
+        times = [F.lit(x) for load in loads.items() for x in load]
+        time = F.element_at(F.create_map(*times), F.col("snapshot_date")) if times else F.lit(None)
+        loaded_at = time.cast(listing_rows.schema["loaded_at"].dataType).alias("loaded_at")
+        return (rows.distinct() if distinct else rows).select(*columns, loaded_at, "snapshot_date")
+
+    schema = clean(wanted).schema
     stored = chosen_loads(sinks.read_dated(spark, output_dir, schema))
     stale = {d: t for d, t in wanted.items() if stored.get(d) != t}
     if stale:
-        fresh = clean(rows_of_loads(listing_rows, stale))
-        sinks.replace_dated(fresh.distinct() if distinct else fresh, output_dir, list(stale))
+        sinks.replace_dated(clean(stale), output_dir, list(stale))
     kept = sinks.read_dated(spark, output_dir, schema)
     return kept.where(F.col("snapshot_date") < F.lit(before)).drop("loaded_at")
 

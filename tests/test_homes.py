@@ -141,6 +141,21 @@ def test_known_segments_are_kept_between_runs(spark, sf0001, tmp_path):
     assert sinks.present_dates(spark, out) == set(dates[:4])
 
 
+def test_known_segments_are_found_without_removing_reposts(spark, sf0001, monkeypatch):
+    stored, replace = [], sinks.replace_dated
+    monkeypatch.setattr(sinks, "replace_dated", lambda df, *where: stored.append(df) or replace(df, *where))
+    listing_jobs.discover_segments(spark, sf0001)
+    plan = stored[0]._jdf.queryExecution().optimizedPlan().toString()
+    # One row per advert, then the distinct segments: a re-post has the segment of the advert that it repeats.
+    assert plan.count("Aggregate [") == 2
+
+
+def test_all_segments_of_the_first_snapshot_are_new(spark, sf0001):
+    found = {(r.microzone, r.band): r.n_listings for r in listing_jobs.discover_segments(spark, sf0001, "2024-01-08").collect()}
+    clean = listing_jobs.clean_listings(spark, sf0001, "2024-01-08").collect()
+    assert found == Counter((r.microzone, r.band) for r in clean)
+
+
 def test_fair_prices_from_a_kept_history(spark, sf0001, tmp_path):
     out = str(tmp_path / "clean")
     dates = sorted(chosen_loads(read_table(spark, sf0001, "listing_rows")))
